@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "marketlens",
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -76,3 +77,26 @@ def path_tag(path: str) -> str:
     import hashlib
 
     return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:10]
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, grouped maps).
+
+    The package folder is zipped once per Spark context and added with
+    ``addPyFile``; Spark copies it to every executor.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="marketlens-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "marketlens"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -17,6 +17,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     ``dynamic_partitions`` only the partitions present in ``df`` are replaced, so a
     rerun over the same days replaces them instead of doubling them.
     """
+    if partition_by:
+        # adaptive rebalancing: coalesces small partitions and splits large ones
+        # before the write, so each task writes few, evenly sized files
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

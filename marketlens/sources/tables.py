@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.session import use_utc
+from marketlens.session import ship_package, use_utc
 from marketlens.sources.schemas import SCHEMAS
 
 
@@ -19,6 +19,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     the Parquet reader by the optimizer.
     """
     use_utc(spark)
+    ship_package(spark)
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
