@@ -8,10 +8,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
-from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -90,21 +90,28 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balanced_weights(churn_features(spark, tables_dir))
 
 
-MODEL_FEATURES = ["orders_before", "value_before", "days_since_filled", "is_organic", "is_paid_search",
-                  "is_social", "is_referral"]
+MODEL_FEATURES = ["f_days", "f_none", "f_orders", "f_value"] + [f"f_{c}" for c in CHANNELS]
 
 
 def _model_frame(features: DataFrame) -> DataFrame:
-    # no purchase yet counts as the longest possible gap
-    return features.withColumn("days_since_filled", F.coalesce(F.col("days_since_last").cast("double"), F.lit(10_000.0))) \
-        .withColumn("label_d", F.col("label").cast("double")) \
-        .select("*", *[F.col(c).cast("double").alias(f"_{c}") for c in MODEL_FEATURES])
+    """Model inputs: log-scaled recency, history and spend, a no-history flag and channels."""
+    return features.select(
+        "*",
+        # no purchase yet counts as a gap longer than the year of history
+        F.log1p(F.coalesce(F.col("days_since_last").cast("double"), F.lit(400.0))).alias("f_days"),
+        F.col("days_since_last").isNull().cast("double").alias("f_none"),
+        F.log1p(F.col("orders_before").cast("double")).alias("f_orders"),
+        F.log1p(F.greatest(F.col("value_before"), F.lit(0.0))).alias("f_value"),
+        *[F.col(f"is_{c}").cast("double").alias(f"f_{c}") for c in CHANNELS],
+        F.col("label").cast("double").alias("label_d"))
 
 
 def churn_pipeline() -> Pipeline:
-    assembler = VectorAssembler(inputCols=[f"_{c}" for c in MODEL_FEATURES], outputCol="_features")
-    gbt = GBTClassifier(featuresCol="_features", labelCol="label_d", maxDepth=3, maxIter=40, stepSize=0.1, seed=7)
-    return Pipeline(stages=[assembler, gbt])
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=MODEL_FEATURES, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True),
+        LogisticRegression(featuresCol="_features", labelCol="label_d", regParam=0.01, maxIter=100),
+    ])
 
 
 def train_and_score(features: DataFrame, splits: DataFrame, model_path: str) -> DataFrame:
@@ -125,18 +132,19 @@ def train_churn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tune_table(features: DataFrame, folds: int = 3) -> DataFrame:
-    """Grid search of the boosted-tree churn model with cross-validation on key folds."""
+    """Grid search of the churn model's regularisation with cross-validation on key folds."""
     data = _model_frame(features).withColumn("_fold", F.pmod(F.col("user_id"), F.lit(folds)).cast("int"))
     pipe = churn_pipeline()
-    gbt = pipe.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [2, 3]).addGrid(gbt.maxIter, [20, 40]).build()
+    lr = pipe.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1]).addGrid(lr.elasticNetParam, [0.0, 0.5]).build()
     ev = BinaryClassificationEvaluator(labelCol="label_d", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev, foldCol="_fold", parallelism=2, seed=7)
     model = cv.fit(data)
-    rows = [(int(p[gbt.maxDepth]), int(p[gbt.maxIter]), float(m)) for p, m in zip(grid, model.avgMetrics)]
-    best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))
+    rows = [(float(p[lr.regParam]), float(p[lr.elasticNetParam]), float(m)) for p, m in zip(grid, model.avgMetrics)]
+    best = max(rows, key=lambda r: (r[2], r[0], -r[1]))
     return features.sparkSession.createDataFrame(
-        [(d, i, m, (d, i, m) == best) for d, i, m in rows], "max_depth int, max_iter int, mean_auc double, best boolean")
+        [(r, e, m, (r, e, m) == best) for r, e, m in rows],
+        "reg_param double, elastic_net double, mean_auc double, best boolean")
 
 
 def tune_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,8 +59,8 @@ def test_sequence_visits_nearest_first(spark):
     clusters = spark.createDataFrame([(i, "P", 1, "V") for i in (1, 2, 3, 4)],
                                      "stop_id long, plan_id string, cluster_id int, vehicle_id string")
     got = sorted((r.visit_no, r.stop_id, r.leg_km) for r in D.sequence_table(stops, clusters).collect())
-    # centroid at longitude 0.1: stops 3 and 4 share it, then 2 (0.2 deg) before 1 (0.2 deg, larger id)
-    assert [g[1] for g in got] == [3, 4, 2, 1]
+    # centroid at longitude 0.1: stops 3 and 4 share it; 1 and 2 are both 0.2 deg away, so the smaller id goes first
+    assert [g[1] for g in got] == [3, 4, 1, 2]
     assert got[0][2] < 1e-9 and got[1][2] < 1e-9
 
 
