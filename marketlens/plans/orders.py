@@ -256,3 +256,19 @@ def unknown_key_report(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count_if(F.col("product_key").isNull()).alias("unknown_products"),
                     F.count_if(F.col("customer_key").isNull()).alias("unknown_customers"),
                     F.count(F.lit(1)).alias("rows"))
+
+
+def order_status_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders by sales channel and normalised authorisation status, with row shares."""
+    from marketlens.operators.reshape import crosstab
+
+    o = distinct_orders(Tables(spark, tables_dir).shop_orders).select(
+        "channel", F.lower(F.trim("auth_status")).alias("auth_status"))
+    return crosstab(o, "channel", "auth_status")
+
+
+def complete_order_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which orders were placed on every calendar day."""
+    from marketlens.operators.reshape import complete_periods
+
+    return complete_periods(Tables(spark, tables_dir).shop_orders, "placed_at")

@@ -1,4 +1,4 @@
-"""Plain-Python statements of the text jobs, used as brute-force references in tests."""
+"""Plain-Python statements of the text jobs, used as brute-force checks in tests."""
 
 from __future__ import annotations
 

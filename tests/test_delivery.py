@@ -41,6 +41,7 @@ def test_cluster_laws(spark, tables):
 
 
 def test_unassigned_only_when_no_room(spark):
+    # made-up stops and vehicles for the test
     stops = spark.createDataFrame(
         [(1, "P", "D1", 1.0, 1.0, 50.0), (2, "P", "D1", 1.1, 1.0, 60.0), (3, "P", "D1", 1.2, 1.0, 500.0)],
         "stop_id long, plan_id string, depot string, latitude double, longitude double, weight_kg double")

@@ -56,6 +56,7 @@ def test_older_update_never_replaces_newer(spark, tmp_path):
     import datetime as dt
     from marketlens.sources.schemas import SCHEMAS
 
+    # made-up change-log rows for one order line
     t0 = dt.datetime(2024, 1, 1)
     img = lambda status, upd: (50000000001, 500000000, 1, 1, status, None, upd)
     batch1 = [(t0, "c", img("placed", t0)), (t0 + dt.timedelta(days=2), "u", img("shipped", t0 + dt.timedelta(days=2)))]
