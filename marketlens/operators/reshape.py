@@ -119,8 +119,13 @@ def top_ngrams(df: DataFrame, words_col: str, n: int, k: int, by: Sequence[str]
 def split_tagged_text(df: DataFrame, col: str, tag: str) -> DataFrame:
     """Separate a ``<tag>...</tag>`` block (first one, across lines) from the rest of the text."""
     pattern = rf"(?s)<{tag}>(.*?)</{tag}>"
-    return df.withColumn(f"{tag}_text", F.nullif(F.trim(F.regexp_extract(col, pattern, 1)), F.lit(""))) \
-        .withColumn(f"{col}_without_{tag}", F.trim(F.regexp_replace(col, pattern, "")))
+
+    def strip(c: Column) -> Column:
+        # F.trim removes spaces only; line breaks around the block must go too
+        return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+    return df.withColumn(f"{tag}_text", F.nullif(strip(F.regexp_extract(col, pattern, 1)), F.lit(""))) \
+        .withColumn(f"{col}_without_{tag}", strip(F.regexp_replace(col, pattern, "")))
 
 
 def regression_summary(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:

@@ -74,3 +74,25 @@ def cosine_top(queries: dict[int, list], corpus: dict[int, list], k: int):
         scored.sort()
         out[q] = [(c, -s) for s, c in scored[:k]]
     return out
+
+
+def retrieval(docs: dict[int, str], queries: dict[int, str], k=15):
+    """Best ``k`` chunks per question by cosine of word counts, as (doc_id, chunk_no) lists."""
+    chunk_counts = {}
+    for d, t in docs.items():
+        for i, c in enumerate(chunks(t)):
+            chunk_counts[(d, i)] = Counter(c.lower().split(" "))
+    out = {}
+    for q, qt in queries.items():
+        qc = Counter(words(qt.lower()))
+        qn = math.sqrt(sum(v * v for v in qc.values()))
+        scored = []
+        for key, cc in chunk_counts.items():
+            cn = math.sqrt(sum(v * v for v in cc.values()))
+            dot = sum(v * cc.get(w, 0) for w, v in qc.items())
+            if qn and cn and dot > 0:
+                scored.append((-dot / (qn * cn), key))
+        scored.sort()
+        if scored:
+            out[q] = [key for _, key in scored[:k]]
+    return out
