@@ -138,3 +138,58 @@ def regression_summary(scored: DataFrame, label: str, prediction: str = "predict
                       F.try_divide(F.lit(1.0), F.lit(1.0) - r2).alias("vif"),
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(["resid_min", "resid_q1", "resid_median",
                                                                           "resid_q3", "resid_max"])])
+
+
+def project_nested(df: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Select nested fields as flat columns: ``paths`` maps an output name to a dotted path."""
+    return df.select(*[F.col(path).alias(name) for name, path in paths.items()])
+
+
+def explode_items(df: DataFrame, array_col: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """One row per element of an array of structs, the element's fields beside the parent's.
+
+    Rows whose array is empty or NULL vanish, as with SQL ``UNNEST``.
+    """
+    keep = [c for c in (keep if keep is not None else df.columns) if c != array_col]
+    return df.select(*keep, F.inline(array_col))
+
+
+def dedupe(df: DataFrame, keys: Sequence[str] | None = None, order_by: Sequence[Column] = ()) -> DataFrame:
+    """Whole-row distinct, or one row per key: the greatest ``order_by`` tuple, ties by the whole row."""
+    from marketlens.operators.relational import one_row_per_key
+
+    if not keys:
+        return df.distinct()
+    return one_row_per_key(df, list(keys), list(order_by))
+
+
+def bucketize(df: DataFrame, col: str, edges: Sequence[float], labels: Sequence[str], closed: str = "right",
+              out: str | None = None) -> DataFrame:
+    """Label values by bands between consecutive edges; NULL and out-of-range values get NULL."""
+    from marketlens.operators.relational import band
+
+    return df.withColumn(out or f"{col}_band", band(col, edges, labels, closed))
+
+
+def label_by_rules(df: DataFrame, rules: Sequence[tuple[Column, str]], default: str | None = None,
+                   out: str = "label") -> DataFrame:
+    """The label of the first rule whose condition holds, else ``default``."""
+    from marketlens.operators.relational import first_match
+
+    return df.withColumn(out, first_match(rules, default))
+
+
+def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows by ``order_by`` (which must break ties); Spark plans it as a
+    partial top-k per partition followed by one small merge."""
+    return df.orderBy(*order_by).limit(k)
+
+
+def union_sources(frames: Sequence[DataFrame], tags: Sequence[str] | None = None, tag_col: str = "source") -> DataFrame:
+    """``UNION ALL`` by column name; columns missing from a frame read NULL; optional source tag."""
+    out = None
+    for i, f in enumerate(frames):
+        if tags is not None:
+            f = f.withColumn(tag_col, F.lit(tags[i]))
+        out = f if out is None else out.unionByName(f, allowMissingColumns=True)
+    return out
