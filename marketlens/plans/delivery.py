@@ -299,3 +299,159 @@ def productivity_table(stops: DataFrame, clusters: DataFrame) -> DataFrame:
 def driver_productivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return productivity_table(t.delivery_stops, cluster_table(t.delivery_stops, t.fleet))
+
+
+# ---------------------------------------------------------------- fleet and place operators
+
+KM_PER_DEGREE = 111.19
+
+
+def _nearest_place_cell():
+    def run(points: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+        plat, plon = places["_plat"].to_numpy(), places["_plon"].to_numpy()
+        pid = places["_pid"].to_numpy()
+        out_k, out_p, out_d = [], [], []
+        for s in range(0, len(points), 1024):
+            b = points.iloc[s:s + 1024]
+            d = _hav(b["_lat"].to_numpy()[:, None], b["_lon"].to_numpy()[:, None], plat[None, :], plon[None, :])
+            order = np.lexsort((np.broadcast_to(pid, d.shape), d), axis=1)[:, 0]
+            out_k.extend(b["_key"].tolist())
+            out_p.extend(pid[order].tolist())
+            out_d.extend(d[np.arange(len(b)), order].tolist())
+        return pd.DataFrame({"_key": out_k, "_pid": out_p, "_km": out_d})
+
+    return run
+
+
+def reverse_geocode(points: DataFrame, places: DataFrame, key: str = "stop_id", cell_deg: float = 0.5) -> DataFrame:
+    """City and country of the nearest known place (``place_id, city, country, latitude,
+    longitude``) to each point (``key, latitude, longitude``); ties go to the smaller place id.
+
+    Places are bucketed into a latitude/longitude grid and each point meets the
+    places of its own and the eight neighbouring cells by an equi-join.  A match is
+    certain when it is closer than one cell width, the least distance to any place
+    outside those cells; the remaining points (sparse regions) are resolved exactly
+    against all places in bounded blocks.
+    """
+    from marketlens.operators.blocks import block_cogroup
+
+    pl = places.select(F.col("place_id").alias("_pid"), "city", "country",
+                       F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon")) \
+        .where(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
+    cells = pl.select("_pid", "_plat", "_plon", F.floor(F.col("_plat") / cell_deg).alias("_ci"),
+                      F.floor(F.col("_plon") / cell_deg).alias("_cj"))
+    pts = points.select(F.col(key).alias("_key"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")) \
+        .where(F.col("_lat").isNotNull() & F.col("_lon").isNotNull())
+    offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    near = pts.select("*", F.explode(offsets).alias("_o")).select(
+        "_key", "_lat", "_lon", (F.floor(F.col("_lat") / cell_deg) + F.col("_o.di")).alias("_ci"),
+        (F.floor(F.col("_lon") / cell_deg) + F.col("_o.dj")).alias("_cj"))
+    cand = near.join(cells, ["_ci", "_cj"]).withColumn("_km", haversine_km("_lat", "_lon", "_plat", "_plon"))
+    best = cand.groupBy("_key", "_lat").agg(F.min_by(F.struct("_pid", "_km"), F.struct("_km", "_pid")).alias("_b"))
+    # one cell of longitude is narrowest at the highest latitude the neighbourhood reaches
+    width_km = F.lit(cell_deg * KM_PER_DEGREE) * F.cos(F.radians(F.least(F.abs("_lat") + 2 * cell_deg, F.lit(89.9))))
+    certain = best.where(F.col("_b._km") < width_km).select("_key", F.col("_b._pid").alias("_pid"),
+                                                             F.col("_b._km").alias("_km"))
+    rest = pts.join(certain.select("_key"), "_key", "left_anti")
+    exact = block_cogroup(rest, pl.select("_pid", "_plat", "_plon"), "_key", "_pid", 5_000, 200_000,
+                          _nearest_place_cell(), f"_key {dict(pts.dtypes)['_key']}, _pid long, _km double")
+    exact = exact.groupBy("_key").agg(F.min_by(F.struct("_pid", "_km"), F.struct("_km", "_pid")).alias("_b")) \
+        .select("_key", F.col("_b._pid").alias("_pid"), F.col("_b._km").alias("_km"))
+    found = certain.unionByName(exact)
+    return found.join(pl.select("_pid", "city", "country"), "_pid").select(
+        F.col("_key").alias(key), F.col("_pid").alias("place_id"), "city", "country", F.col("_km").alias("km"))
+
+
+def _assign(loads: pd.DataFrame, fleet: pd.DataFrame) -> pd.DataFrame:
+    fleet = fleet.sort_values("vehicle_id")
+    used: set = set()
+    out = []
+    for r in loads.sort_values("cluster_id").itertuples(index=False):
+        pick = None
+        for v in fleet.itertuples(index=False):
+            if v.vehicle_id in used or v.max_weight_kg < r.weight_kg or (v.max_stops is not None and v.max_stops < r.stops):
+                continue
+            pick = v.vehicle_id
+            break
+        if pick is not None:
+            used.add(pick)
+        out.append((r.plan_id, r.cluster_id, pick))
+    return pd.DataFrame(out, columns=["plan_id", "cluster_id", "vehicle_id"])
+
+
+def assign_vehicles(loads: DataFrame, fleet: DataFrame) -> DataFrame:
+    """For each plan, in cluster order, the first unused active vehicle of the depot (by
+    vehicle id) that carries the cluster's weight and stop count, else NULL.
+
+    ``loads`` has ``plan_id, depot, cluster_id, weight_kg, stops``.  The depot's
+    vehicles are paired with each of its plans and every plan is one cogroup.
+    """
+    ship_package(loads.sparkSession)
+    plans = loads.select(F.col("plan_id").alias("_plan"), F.col("depot").alias("_depot")).distinct()
+    f = fleet.where(F.col("active")).join(plans, F.col("depot") == F.col("_depot")).select(
+        F.col("_plan").alias("plan_id"), "vehicle_id", "max_weight_kg", "max_stops")
+    l_ = loads.select("plan_id", "cluster_id", F.col("weight_kg").cast("double"), F.col("stops").cast("long"))
+    return l_.groupBy("plan_id").cogroup(f.groupBy("plan_id")).applyInPandas(
+        _assign, "plan_id string, cluster_id int, vehicle_id string")
+
+
+def _insert(new: pd.DataFrame, clusters: pd.DataFrame) -> pd.DataFrame:
+    room = (clusters["capacity_kg"] - clusters["load_kg"]).to_numpy(dtype=float)
+    clat, clon = clusters["c_lat"].to_numpy(), clusters["c_lon"].to_numpy()
+    cid = clusters["cluster_id"].to_numpy()
+    out = []
+    for r in new.sort_values("stop_id").itertuples(index=False):
+        if len(cid) == 0 or r.latitude is None or np.isnan(r.latitude):
+            out.append((r.stop_id, r.plan_id, None, None))
+            continue
+        d = _hav(r.latitude, r.longitude, clat, clon)
+        ok = room >= r.weight_kg
+        if not ok.any():
+            out.append((r.stop_id, r.plan_id, None, None))
+            continue
+        cand = np.where(ok)[0]
+        i = cand[np.lexsort((cid[cand], d[cand]))[0]]
+        room[i] -= r.weight_kg
+        out.append((r.stop_id, r.plan_id, int(cid[i]), float(d[i])))
+    return pd.DataFrame(out, columns=["stop_id", "plan_id", "cluster_id", "km"])
+
+
+def insert_stops(new: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Add new stops (``stop_id, plan_id, latitude, longitude, weight_kg``), in stop order,
+    to the nearest cluster centre (``plan_id, cluster_id, c_lat, c_lon, load_kg,
+    capacity_kg``) that still has room; a stop no cluster can take stays unassigned
+    (NULL).  Room used by one new stop is seen by the next, so each plan is one cogroup."""
+    ship_package(new.sparkSession)
+    n = new.select("stop_id", "plan_id", F.col("latitude").cast("double"), F.col("longitude").cast("double"),
+                   F.coalesce(F.col("weight_kg"), F.lit(0.0)).cast("double").alias("weight_kg"))
+    c = clusters.select("plan_id", "cluster_id", "c_lat", "c_lon", F.col("load_kg").cast("double"),
+                        F.col("capacity_kg").cast("double"))
+    return n.groupBy("plan_id").cogroup(c.groupBy("plan_id")).applyInPandas(
+        _insert, "stop_id long, plan_id string, cluster_id int, km double")
+
+
+def distance_savings(trips: DataFrame, price_per_litre: float, speed_kmh: float = 100.0,
+                     km_per_litre: float = 13.0) -> DataFrame:
+    """Road distance (an input, ``road_km``) minus the straight line between
+    ``start_lat/start_lon`` and ``end_lat/end_lon``, as kilometres, minutes at
+    ``speed_kmh``, litres at ``km_per_litre`` and fuel cost."""
+    straight = haversine_km("start_lat", "start_lon", "end_lat", "end_lon")
+    t = trips.withColumn("straight_km", straight).withColumn("extra_km", F.col("road_km") - F.col("straight_km"))
+    return t.withColumn("extra_minutes", F.col("extra_km") / speed_kmh * 60) \
+        .withColumn("extra_litres", F.col("extra_km") / km_per_litre) \
+        .withColumn("extra_cost", F.col("extra_litres") * price_per_litre)
+
+
+def fleet_status(drivers: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Driver state flags (active, suspended, on shift, has a permitted hub) and the branch
+    of the first permitted hub; drivers are ``driver_id, status, on_shift,
+    permitted_hubs`` (array of hub ids), hubs are ``hub_id, branch``."""
+    status = F.lower(F.trim("status"))
+    d = drivers.select("*", (status == "active").alias("is_active"), (status == "suspended").alias("is_suspended"),
+                       F.coalesce(F.col("on_shift"), F.lit(False)).alias("is_on_shift"),
+                       (F.coalesce(F.size("permitted_hubs"), F.lit(0)) > 0).alias("has_hub"),
+                       F.try_element_at("permitted_hubs", F.lit(1)).alias("_hub"))
+    h = hubs.select(F.col("hub_id").alias("_hub"), "branch").dropDuplicates(["_hub"])
+    from marketlens.plans.common import bounded_broadcast
+
+    return d.join(bounded_broadcast(h), "_hub", "left").withColumnRenamed("_hub", "first_hub")
