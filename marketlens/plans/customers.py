@@ -356,3 +356,18 @@ def calibration_table(lines: DataFrame, cutoff=dt.date(2024, 10, 1), end=dt.date
 def calibration_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calibration_table(sales_lines(spark, tables_dir))
 
+
+
+# ---------------------------------------------------------------- subscriptions
+
+def subscription_segments(subs: DataFrame, length: str = "tenure_months", billing: str = "monthly_billing",
+                          key: str = "customer_id") -> DataFrame:
+    """Quartile scores 1..4 of subscription length and billing (quartiles over all
+    subscribers, exact), and four segments by whether each score is 3 or more."""
+    q = column_quantiles(subs, [length, billing], [0.25, 0.5, 0.75])
+    ls, bs = quartile_score(length, q[length]), quartile_score(billing, q[billing])
+    scored = subs.select(key, length, billing, ls.alias("length_score"), bs.alias("billing_score"))
+    long_, high = F.col("length_score") >= 3, F.col("billing_score") >= 3
+    seg = (F.when(long_ & high, "loyal high value").when(long_, "loyal low value")
+           .when(high, "new high value").otherwise("new low value"))
+    return scored.withColumn("segment", F.when(F.col(length).isNull() | F.col(billing).isNull(), None).otherwise(seg))

@@ -230,3 +230,42 @@ def assortment_table(stock: DataFrame, events: DataFrame, products: DataFrame) -
 def assortment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return assortment_table(t.stock_snapshots, t.page_impressions, t.product_lines)
+
+
+# ---------------------------------------------------------------- repricing policies
+
+# Policies compared by default: the current rates and the proposed 30% commission with a 6% voucher discount.
+DEFAULT_POLICIES = [("current", 0.15, 0.10), ("proposed", 0.30, 0.06)]
+
+
+def reprice_table(lines: DataFrame, products: DataFrame, policies=DEFAULT_POLICIES, delivery_fee: float = 45.0,
+                  processing_rate: float = 0.029) -> DataFrame:
+    """Profit of every real authorised order under each ``(name, commission rate,
+    voucher rate)`` policy.
+
+    The order parts that do not depend on the policy (marketplace sales, retail
+    margin, order value, voucher use) are aggregated once; the few policies ride
+    along as a literal array exploded per order, so no join is needed.
+    """
+    real = lines.where((F.col("auth_norm") == "authorised") & ~F.coalesce("is_test", F.lit(False)))
+    cost = bounded_broadcast(products.select("product_line_id", "cost_price").dropDuplicates(["product_line_id"]))
+    mp = F.col("seller_type") == "marketplace"
+    sales = _pos(F.col("sales"))
+    per = real.join(cost, "product_line_id", "left").groupBy("order_id").agg(
+        F.first("placed_at").alias("placed_at"), F.max(F.coalesce("has_voucher", F.lit(False))).alias("has_voucher"),
+        F.sum(sales).alias("order_value"), F.sum(F.when(mp, sales).otherwise(0.0)).alias("marketplace_sales"),
+        F.sum(F.when(mp, 0.0).otherwise(sales - F.coalesce(F.col("cost_price") * F.col("quantity"), F.lit(0.0))))
+        .alias("retail_margin"))
+    pol = F.array(*[F.struct(F.lit(n).alias("policy"), F.lit(float(c)).alias("commission_rate"),
+                             F.lit(float(v)).alias("voucher_rate")) for n, c, v in policies])
+    x = per.select("*", F.inline(pol))
+    discount = F.when(F.col("has_voucher"), F.col("order_value") * F.col("voucher_rate")).otherwise(0.0)
+    profit = (F.col("marketplace_sales") * F.col("commission_rate") + F.col("retail_margin") - F.lit(delivery_fee)
+              - F.col("order_value") * processing_rate - discount)
+    return x.select("order_id", month_key("placed_at").alias("month"), "policy", "commission_rate", "voucher_rate",
+                    "order_value", discount.alias("discount"), profit.alias("profit"))
+
+
+def reprice_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reprice_table(order_lines(t.shop_orders), t.product_lines)
