@@ -50,9 +50,14 @@ def unpivot_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], variabl
 
 
 def frequency_table(df: DataFrame, col: str) -> DataFrame:
-    """Value counts with their share of all rows."""
+    """Value counts with their share of all rows.
+
+    The total is a scalar subquery (a partial count per partition), so the share
+    needs no single-partition window however many distinct values there are.
+    """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy(F.lit(0))))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.withColumn("share", F.col("count") / total)
 
 
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
