@@ -19,7 +19,6 @@ from marketlens.sources.tables import Tables
 EARTH_RADIUS_KM = 6371.0
 # Stops per plan handled in one task; larger plans are rejected rather than truncated.
 MAX_PLAN_STOPS = 200_000
-FLEET_MAX_ROWS = 100_000
 
 
 def valid_stops(stops: DataFrame) -> DataFrame:
@@ -50,18 +49,6 @@ def _hav(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
 
 
-def _fleet_by_depot(fleet: DataFrame) -> dict:
-    if fleet.limit(FLEET_MAX_ROWS + 1).count() > FLEET_MAX_ROWS:
-        raise ValueError("fleet table too large to ship to every task")
-    rows = fleet.where(F.col("active")).collect()
-    by_depot: dict[str, list] = {}
-    for r in rows:
-        by_depot.setdefault(r["depot"], []).append((r["vehicle_id"], float(r["max_weight_kg"]), int(r["max_stops"])))
-    for v in by_depot.values():
-        v.sort(key=lambda x: (-x[1], -x[2], x[0]))
-    return by_depot
-
-
 def assign_clusters(pdf: pd.DataFrame, vehicles: list) -> pd.DataFrame:
     """Capacity-bounded clustering of one plan's stops.
 
@@ -128,15 +115,33 @@ def assign_clusters(pdf: pd.DataFrame, vehicles: list) -> pd.DataFrame:
                          "cluster_id": pd.array(cluster, dtype="Int32"), "vehicle_id": pd.Series(vehicle, dtype="object")})
 
 
-def cluster_table(stops: DataFrame, fleet: DataFrame) -> DataFrame:
-    ship_package(stops.sparkSession)
-    by_depot = _fleet_by_depot(fleet)
+def _vehicles(fleet_pdf: pd.DataFrame) -> list:
+    """Vehicles of one depot, largest first: (id, max weight, max stops)."""
+    v = [(r.vehicle_id, float(r.max_weight_kg), int(r.max_stops)) for r in fleet_pdf.itertuples(index=False)]
+    return sorted(v, key=lambda x: (-x[1], -x[2], x[0]))
+
 
-    def per_plan(pdf: pd.DataFrame) -> pd.DataFrame:
-        return assign_clusters(pdf, by_depot.get(pdf["depot"].iloc[0], []))
+def _cluster_plan(stops_pdf: pd.DataFrame, fleet_pdf: pd.DataFrame) -> pd.DataFrame:
+    if stops_pdf.empty:
+        return pd.DataFrame(columns=["stop_id", "plan_id", "cluster_id", "vehicle_id"])
+    return assign_clusters(stops_pdf, _vehicles(fleet_pdf))
 
+
+def cluster_table(stops: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Capacity-bounded clusters per plan.
+
+    Each plan's stops meet the active vehicles of its depot in one cogroup: the
+    fleet is paired with the plans of its depot by a join, so no table passes
+    through the driver and each task holds one plan and one depot's vehicles.
+    """
+    ship_package(stops.sparkSession)
     v = valid_stops(stops).select("stop_id", "plan_id", "depot", "latitude", "longitude", "weight_kg")
-    return v.groupBy("plan_id").applyInPandas(per_plan, "stop_id long, plan_id string, cluster_id int, vehicle_id string")
+    plans = v.select(F.col("plan_id").alias("_plan"), F.col("depot").alias("_depot")).distinct()
+    vehicles = (fleet.where(F.col("active") & F.col("max_weight_kg").isNotNull() & F.col("max_stops").isNotNull())
+                .join(plans, F.col("depot") == F.col("_depot"))
+                .select(F.col("_plan").alias("plan_id"), "vehicle_id", "max_weight_kg", "max_stops"))
+    return v.groupBy("plan_id").cogroup(vehicles.groupBy("plan_id")).applyInPandas(
+        _cluster_plan, "stop_id long, plan_id string, cluster_id int, vehicle_id string")
 
 
 def cluster_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
