@@ -8,7 +8,8 @@ to every left block, so each (left block, right block) cell meets exactly once i
 a ``cogroup``.  A pandas function handles one cell in bounded memory and returns
 only what the caller keeps (a few best matches per row, or the hits).  Shuffle
 volume is ``n_left * right_blocks + n_right * left_blocks`` rows; with a small
-left side there is one left block and the right side is not copied at all.
+left side there is one left block and the right side is not copied at all; the
+large side is then cut into at least as many blocks as there are cores.
 """
 
 from __future__ import annotations
@@ -38,8 +39,15 @@ def block_cogroup(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     its own duplicates.
     """
     ship_package(left.sparkSession)
-    lb = n_blocks(left.count(), left_rows)
-    rb = n_blocks(right.count(), right_rows)
+    n_left, n_right = left.count(), right.count()
+    lb, rb = n_blocks(n_left, left_rows), n_blocks(n_right, right_rows)
+    # When one side fits a single block, split the other at least as many ways as
+    # there are cores: only the small side is copied per extra block.
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    if lb == 1:
+        rb = max(rb, min(cores, max(n_right, 1)))
+    elif rb == 1:
+        lb = max(lb, min(cores, max(n_left, 1)))
     lcols, rcols = left.columns, right.columns
     l_cells = left.select("*", F.pmod(F.xxhash64(left_key), F.lit(lb)).cast("int").alias("_lb"),
                           F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("_rb"))
@@ -49,6 +57,8 @@ def block_cogroup(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     def cell(l_pdf: pd.DataFrame, r_pdf: pd.DataFrame) -> pd.DataFrame:
         if l_pdf.empty or r_pdf.empty:
             return pd.DataFrame()
-        return fn(l_pdf[lcols].reset_index(drop=True), r_pdf[rcols].reset_index(drop=True))
+        out = fn(l_pdf[lcols].reset_index(drop=True), r_pdf[rcols].reset_index(drop=True))
+        # a cell without results returns no columns, so untyped empty columns never reach Arrow
+        return out if len(out) else pd.DataFrame()
 
     return l_cells.groupBy("_lb", "_rb").cogroup(r_cells.groupBy("_lb", "_rb")).applyInPandas(cell, schema)
