@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm import bpe, exact_dedup, simhash
-from marketlens.llm.tables import documents
+from marketlens.llm import bpe, exact_dedup, language_id, language_model, mixing, order_minhash, simhash, toxicity
+from marketlens.llm.tables import documents, fold
+from marketlens.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,3 +26,39 @@ def tokenized_documents(spark: SparkSession, tables_dir: str, ranks_path: str |
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one that stays in its place when white space doesn't count."""
     return exact_dedup.exact_duplicates(documents(spark, tables_dir, "doc_id", "text"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws of a mixture in which no source is repeated more than twice and every document stays."""
+    docs = documents(spark, tables_dir, "doc_id", "source", "text").withColumn("n_tokens", mixing.word_count("text"))
+    return mixing.mix(docs).select("doc_id", "source", "n_tokens", "weight", "epoch")
+
+
+def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-MinHash fingerprints of every document and of an edited version of it, with their likeness."""
+    return order_minhash.edited_fingerprints(documents(spark, tables_dir, "doc_id", "text"))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.SeverityModel:
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    return toxicity.learn_severity(toxicity.sample_labelled(docs, read_table(spark, tables_dir, "labels")))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity (0 clean to 2 severe) of every document, and whether it is toxic."""
+    model = toxicity_model(spark, tables_dir)
+    scored = documents(spark, tables_dir, "doc_id", "text").select("doc_id", toxicity.severity("text", model).alias("severity"))
+    return scored.select("doc_id", "severity", (F.col("severity") > toxicity.REJECT_ABOVE).alias("toxic"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt on four of five folds."""
+    docs = documents(spark, tables_dir, "doc_id", "text", "lang").withColumn("held_out", fold("doc_id") == 0)
+    languages = language_id.learn_languages(docs.where("not held_out"))
+    return language_id.identify(docs.select("doc_id", "text", "held_out"), languages)
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model learnt on four of five folds."""
+    docs = documents(spark, tables_dir, "doc_id", "text").withColumn("held_out", fold("doc_id") == 1)
+    return language_model.score_texts(docs, "held_out")

@@ -27,5 +27,5 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
 
 def fold(key: str, folds: int = 5):
-    """Remainder of the CRC-32 of a key's decimal text: a split that never changes."""
-    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+    """Remainder of the CRC-32 of a key's decimal text (null: empty): a split that never changes."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
