@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm import bpe, exact_dedup, language_id, language_model, mixing, order_minhash, simhash, toxicity
+from marketlens.llm import bpe, exact_dedup, language_id, language_model, line_dedup, mixing, order_minhash, quality, simhash, toxicity
 from marketlens.llm.tables import documents, fold
 from marketlens.sources.tables import read_table
 
@@ -62,3 +62,16 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a bigram model learnt on four of five folds."""
     docs = documents(spark, tables_dir, "doc_id", "text").withColumn("held_out", fold("doc_id") == 1)
     return language_model.score_texts(docs, "held_out")
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the numbers of the lines that repeat an earlier line up to two edits."""
+    return line_dedup.repeated_lines(documents(spark, tables_dir, "doc_id", "text"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its importance weight and whether it is drawn; as large a share is drawn as is labelled good."""
+    labels = read_table(spark, tables_dir, "labels").where("quality is not null")
+    share = labels.agg(F.avg("quality")).first()[0]
+    good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality.GOOD_TEXTS)
+    return quality.resample(documents(spark, tables_dir, "doc_id", "text"), good, 1.0 if share is None else share)
