@@ -159,7 +159,8 @@ def alike_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
     placed = shared.join(sizes, "key").select("key", "line", "indexed", F.explode(pairs).alias("pair"))
     texts = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.char_length("text") >= shortest).select(
         (F.xxhash64("text").bitwiseXOR(F.lit(-2**63))).alias("line"), "text")
-    wanted = texts.join(shared.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min("text").alias("text"))
+    # Copies are merged before lines meet the segments, as one line can make up much of the corpus.
+    wanted = texts.groupBy("line").agg(F.min("text").alias("text")).join(shared.select("line").distinct(), "line", "left_semi")
     edges = placed.join(wanted, "line").groupBy("key", "pair").applyInArrow(lambda g: link_lines(g, edits), "a long, b long")
     return components(edges)
 
