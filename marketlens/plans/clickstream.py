@@ -42,9 +42,12 @@ def parseable(events: DataFrame) -> Column:
 
 
 def flatten_impressions(events: DataFrame) -> DataFrame:
-    """Payload fields to flat columns; event time from the device's epoch milliseconds."""
+    """Payload fields to flat columns; event time from the device's epoch milliseconds.
+
+    A stream brings that time as ``_event_time`` with its watermark, which later windows need.
+    """
     prod = F.col("payload.data.product")
-    et = F.timestamp_millis(F.col("payload.event_timestamp"))
+    et = F.col("_event_time") if "_event_time" in events.columns else F.timestamp_millis("payload.event_timestamp")
     return events.select(
         "event_id", et.alias("event_time"), F.to_date(et).alias("event_day"), "log_time", "user_id",
         "session_id", "event_name", "app", "url",

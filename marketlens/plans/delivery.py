@@ -7,6 +7,8 @@ run per plan inside ``applyInPandas``; everything else is native Spark.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -340,17 +342,20 @@ def reverse_geocode(points: DataFrame, places: DataFrame, key: str = "stop_id",
     """
     from marketlens.operators.blocks import block_cogroup
 
+    # whole cells around the globe, so that the last one borders on the first
+    around = math.ceil(360 / cell_deg)
+    cell_deg = 360 / around
     pl = places.select(F.col("place_id").alias("_pid"), "city", "country",
                        F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon")) \
         .where(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
     cells = pl.select("_pid", "_plat", "_plon", F.floor(F.col("_plat") / cell_deg).alias("_ci"),
-                      F.floor(F.col("_plon") / cell_deg).alias("_cj"))
+                      F.pmod(F.floor(F.col("_plon") / cell_deg), F.lit(around)).alias("_cj"))
     pts = points.select(F.col(key).alias("_key"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")) \
         .where(F.col("_lat").isNotNull() & F.col("_lon").isNotNull())
     offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     near = pts.select("*", F.explode(offsets).alias("_o")).select(
         "_key", "_lat", "_lon", (F.floor(F.col("_lat") / cell_deg) + F.col("_o.di")).alias("_ci"),
-        (F.floor(F.col("_lon") / cell_deg) + F.col("_o.dj")).alias("_cj"))
+        F.pmod(F.floor(F.col("_lon") / cell_deg) + F.col("_o.dj"), F.lit(around)).alias("_cj"))
     cand = near.join(cells, ["_ci", "_cj"]).withColumn("_km", haversine_km("_lat", "_lon", "_plat", "_plon"))
     best = cand.groupBy("_key", "_lat").agg(F.min_by(F.struct("_pid", "_km"), F.struct("_km", "_pid")).alias("_b"))
     # one cell of longitude is narrowest at the highest latitude the neighbourhood reaches

@@ -16,7 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,14 +133,15 @@ def train_churn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tune_table(features: DataFrame, folds: int = 3) -> DataFrame:
     """Grid search of the churn model's regularisation with cross-validation on key folds."""
-    data = _model_frame(features).withColumn("_fold", F.pmod(F.col("user_id"), F.lit(folds)).cast("int"))
+    data = _model_frame(features).withColumn("_fold", F.pmod(F.col("user_id"), F.lit(folds)).cast("int")).persist()
     pipe = churn_pipeline()
     lr = pipe.getStages()[-1]
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1]).addGrid(lr.elasticNetParam, [0.0, 0.5]).build()
     ev = BinaryClassificationEvaluator(labelCol="label_d", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev, foldCol="_fold", parallelism=2, seed=7)
-    model = cv.fit(data)
-    rows = [(float(p[lr.regParam]), float(p[lr.elasticNetParam]), float(m)) for p, m in zip(grid, model.avgMetrics)]
+    scores = [[ev.evaluate(pipe.fit(data.where(F.col("_fold") != fold), params).transform(data.where(F.col("_fold") == fold)))
+               for fold in range(folds)] for params in grid]
+    data.unpersist()
+    rows = [(float(p[lr.regParam]), float(p[lr.elasticNetParam]), sum(s) / folds) for p, s in zip(grid, scores)]
     best = max(rows, key=lambda r: (r[2], r[0], -r[1]))
     return features.sparkSession.createDataFrame(
         [(r, e, m, (r, e, m) == best) for r, e, m in rows],

@@ -74,13 +74,16 @@ FEE_TYPES = ("commission", "fulfilment", "returns_handling")
 def fee_ledger(lines: DataFrame, commission_rate: float = 0.15, fulfilment_per_unit: float = 12.0,
                return_fee: float = 25.0) -> DataFrame:
     """Fee lines per marketplace order line: commission on shipped sales, a per-unit
-    fulfilment fee, and a handling fee for returned lines."""
-    mp = lines.where((F.col("seller_type") == "marketplace") & (F.col("auth_norm") == "authorised"))
+    fulfilment fee on lines that were not cancelled, and a handling fee for returned lines.
+    Test and cancelled orders carry no fees."""
+    real = ~F.coalesce("is_test", F.lit(False)) & ~F.coalesce("is_cancelled", F.lit(False))
+    mp = lines.where((F.col("seller_type") == "marketplace") & (F.col("auth_norm") == "authorised") & real)
     fees = F.array(
         F.struct(F.lit("commission").alias("fee_type"),
                  F.when(F.col("status_norm") == "shipped", _pos(F.col("sales")) * commission_rate).alias("amount")),
         F.struct(F.lit("fulfilment").alias("fee_type"),
-                 (F.coalesce(F.col("quantity"), F.lit(0)) * fulfilment_per_unit).cast("double").alias("amount")),
+                 F.when(~F.col("status_norm").eqNullSafe("cancelled"),
+                        F.coalesce(F.col("quantity"), F.lit(0)) * fulfilment_per_unit).cast("double").alias("amount")),
         F.struct(F.lit("returns_handling").alias("fee_type"),
                  F.when(F.col("status_norm") == "returned", F.lit(return_fee)).alias("amount")))
     return (mp.select("order_item_id", "seller_id", month_key("placed_at").alias("month"), F.explode(fees).alias("f"))

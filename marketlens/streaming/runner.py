@@ -17,12 +17,15 @@ from marketlens.session import ship_package, use_utc
 from marketlens.sources.schemas import SCHEMAS
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read one table of the folder as a file stream with its declared schema."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one table of the folder, a file or a folder of files, as a stream with its declared schema.
+
+    All files that wait are read as one batch.  Their names say nothing about event time, and
+    rows of one file must not count as late because another file was read before it.
+    """
     use_utc(spark)
     ship_package(spark)
-    return (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(tables_dir))
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet*")
 
 
 def run_append(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()) -> None:

@@ -20,6 +20,38 @@ def test_velocity_stream_equals_batch(spark, sf_tiny):
     assert rows(got) == rows(want)
 
 
+@pytest.fixture(scope="module")
+def split_tables(spark, sf_tiny, tmp_path_factory):
+    """The same tables as folders of several files, whose order is not that of time."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name in ("payments", "page_impressions"):
+        getattr(Tables(spark, sf_tiny), name).repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [jobs.stream_deposit_velocity, jobs.stream_impressions, jobs.stream_recent_prices,
+                                 jobs.stream_buybox_losses])
+def test_tables_of_several_files_lose_no_rows(spark, sf_tiny, split_tables, job):
+    assert rows(job(spark, split_tables)) == rows(job(spark, sf_tiny))
+
+
+def test_restart_reads_only_new_files(spark, sf_tiny, tmp_path):
+    payments_table = Tables(spark, sf_tiny).payments.repartition(2, "user_id")
+    halves = [payments_table.where(F.spark_partition_id() == i) for i in (0, 1)]
+    out, ck, folder = str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "payments.parquet")
+    for half in halves:
+        half.write.mode("append").parquet(folder)
+        run_updates(jobs.velocity_stream(table_stream(spark, str(tmp_path), "payments"), "3650 days"), out, ck)
+    got = latest_from_log(spark, out, ["user_id", "day"])
+    assert rows(got, ["user_id", "day", "deposits", "amount"]) == rows(
+        payments.deposit_velocity(spark, sf_tiny), ["user_id", "day", "deposits", "amount"])
+
+
+def test_price_windows_close_with_the_watermark(spark, sf_tiny):
+    plan = jobs.recent_prices_stream(table_stream(spark, sf_tiny, "page_impressions"))._jdf.queryExecution().analyzed().toString()
+    assert "window#" in plan and "-T" in plan.split("Aggregate", 1)[1].split("\n", 1)[0]
+
+
 def test_velocity_restart_from_checkpoint(spark, sf_tiny, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     run_updates(jobs.velocity_stream(table_stream(spark, sf_tiny, "payments")), out, ck)
