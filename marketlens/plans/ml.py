@@ -127,7 +127,7 @@ def train_and_score(features: DataFrame, splits: DataFrame, model_path: str) ->
 def train_churn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     feats = churn_feature_table(t.signups, t.shop_orders)
-    path = job_dir(spark, "models", path_tag(tables_dir), "churn_gbt")
+    path = job_dir(spark, "models", path_tag(tables_dir), "churn_model")
     return train_and_score(feats, split_by_key(t.signups), path)
 
 
