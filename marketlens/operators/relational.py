@@ -18,8 +18,9 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]
 
     Among rows sharing the key, the row with the greatest ``prefer`` tuple wins,
     then the greatest whole row, so identical double loads collapse to one and
-    differing versions resolve the same way on every run.  It is a hash aggregate
-    (``max`` of a struct), so duplicates are combined before the shuffle.
+    differing versions resolve the same way on every run.  It is an aggregate (``max``
+    of a struct), so duplicates are combined before the shuffle.  The struct holds every
+    column of ``df``: select the needed ones first, or the scan reads them all.
     """
     cols = [c for c in df.columns if c not in keys]
     ranked = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(prefer)],

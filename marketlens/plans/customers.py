@@ -42,7 +42,7 @@ def cohort_table(lines: DataFrame) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly cohort retention of 2024 valid sales."""
-    return cohort_table(sales_lines(spark, tables_dir))
+    return cohort_table(sales_lines(spark, tables_dir, "quantity"))
 
 
 def activity_cohorts(events: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def journey_table(lines: DataFrame, products: DataFrame, cap: int = 20) -> DataF
 
 def purchase_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return journey_table(sales_lines(spark, tables_dir), t.product_lines)
+    return journey_table(sales_lines(spark, tables_dir, "product_line_id"), t.product_lines)
 
 
 # ---------------------------------------------------------------- RFM(D)

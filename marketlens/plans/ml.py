@@ -24,7 +24,7 @@ from marketlens.functions.distributions import normal_two_sided_p_values
 from marketlens.operators.neighbours import nearest
 from marketlens.operators.relational import cumulative_by_value, global_position
 from marketlens.plans.customers import rfmd
-from marketlens.plans.orders import distinct_orders, order_lines, sales_lines, valid_sale_lines
+from marketlens.plans.orders import SALE_COLUMNS, distinct_orders, order_lines, sales_lines, valid_sale_lines
 from marketlens.session import job_dir, path_tag
 from marketlens.sources.tables import Tables
 
@@ -38,7 +38,7 @@ CHANNELS = ["organic", "paid_search", "social", "referral"]
 def churn_feature_table(users: DataFrame, orders: DataFrame, cutoff=CUTOFF, end=HORIZON_END) -> DataFrame:
     """Per user signed up before ``cutoff``: history before it, z-scores, channel one-hot,
     and label 1 when the user makes no valid purchase in ``[cutoff, end)``."""
-    lines = order_lines(orders)
+    lines = order_lines(orders, SALE_COLUMNS)
     before = valid_sale_lines(lines, dt.datetime(1970, 1, 1), cutoff)
     after = valid_sale_lines(lines, cutoff, end)
     hist = before.groupBy(F.col("customer_id").alias("user_id")).agg(
@@ -277,7 +277,7 @@ def choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baskets(orders: DataFrame) -> DataFrame:
     """Distinct product sets of distinct orders; empty baskets are kept (they count in N)."""
-    o = distinct_orders(orders)
+    o = distinct_orders(orders, [], ["product_line_id"])
     items = F.array_distinct(F.filter(F.transform(F.coalesce("items", F.array()), lambda x: x["product_line_id"]),
                                       lambda p: p.isNotNull()))
     return o.select("order_id", F.array_sort(items).alias("items"))
@@ -306,7 +306,7 @@ def popular_table(lines: DataFrame, k: int = 100) -> DataFrame:
 
 
 def popular_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return popular_table(sales_lines(spark, tables_dir))
+    return popular_table(sales_lines(spark, tables_dir, "product_line_id", "quantity"))
 
 
 def related_table(lines: DataFrame, rank: int = 10, min_corr: float = 0.9, k: int = 10) -> DataFrame:
@@ -331,7 +331,7 @@ def related_table(lines: DataFrame, rank: int = 10, min_corr: float = 0.9, k: in
 
 
 def related_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return related_table(sales_lines(spark, tables_dir))
+    return related_table(sales_lines(spark, tables_dir, "product_line_id", "quantity"))
 
 
 def knn_table(train: DataFrame, test: DataFrame, k: int = 3) -> DataFrame:
@@ -356,7 +356,7 @@ def knn_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def glm_table(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Poisson regression (log link) of authorised orders per user on channel and signup month."""
-    auth = (distinct_orders(orders).where(F.lower(F.trim("auth_status")) == "authorised")
+    auth = (distinct_orders(orders, ["customer_id", "auth_status"]).where(F.lower(F.trim("auth_status")) == "authorised")
             .groupBy(F.col("customer_id").alias("user_id")).agg(F.count_distinct("order_id").alias("_y")))
     ch = F.lower(F.trim("channel"))
     levels = [c for c in CHANNELS if c != "organic"]

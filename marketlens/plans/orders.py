@@ -4,6 +4,7 @@ log of order lines, patches, schema evolution, exports and the sales star schema
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,29 +25,53 @@ ORDER_LINE_COLUMNS = [
 ]
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order_id: identical double loads collapse; if versions ever differ,
-    the most recently loaded one wins."""
-    return one_row_per_key(orders, ["order_id"], prefer=[F.col("loaded_at")])
+# Columns that decide whether a line is a valid sale, and those every sales report groups by.
+SALE_COLUMNS = ["order_id", "customer_id", "placed_at", "auth_norm", "is_returned", "is_cancelled",
+                "has_voucher", "is_test", "sales", "status_norm"]
 
+# Stored field behind each order-line column that has no field of its own name.
+STORED_FIELDS = {"order_item_id": "line_no", "order_day": "placed_at", "auth_norm": "auth_status",
+                 "status_norm": "status"}
 
-def explode_order_lines(orders: DataFrame) -> DataFrame:
+
+def distinct_orders(orders: DataFrame, fields: Collection[str] | None = None,
+                    item_fields: Collection[str] = ()) -> DataFrame:
+    """One row per order_id: identical double loads collapse; if versions differ, the most
+    recently loaded one wins, and at equal load time the one with the greatest fields.
+
+    The aggregate that picks the winner needs every column it is given, so columns are
+    pruned before it: with ``fields``, only order_id, loaded_at, these order fields and
+    the ``item_fields`` of ``items`` reach the scan.
+    """
+    if fields is not None:
+        items = [F.col(f"items.{f}") for f in _item_names(orders) if f in item_fields]
+        orders = orders.select(*[c for c in orders.columns if c in {"order_id", "loaded_at", *fields}],
+                               *([F.arrays_zip(*items).alias("items")] if items else []))
+    latest_first = ["loaded_at", *[c for c in orders.columns if c != "loaded_at"]]
+    return one_row_per_key(orders.select(*latest_first), ["order_id"]).select(*orders.columns)
+
+
+def _item_names(orders: DataFrame) -> list[str]:
+    return orders.schema["items"].dataType.elementType.names
+
+
+def explode_order_lines(orders: DataFrame, columns: Sequence[str] = tuple(ORDER_LINE_COLUMNS)) -> DataFrame:
     """One row per element of ``items`` (empty or NULL arrays give no rows)."""
+    computed = {
+        "order_item_id": F.col("order_id") * 100 + F.col("line_no"),
+        "order_day": F.to_date("placed_at"),
+        "auth_norm": F.lower(F.trim("auth_status")),
+        "status_norm": F.lower(F.trim("status")),
+    }
     lines = orders.select("*", F.inline("items")).drop("items")
-    return lines.select(
-        (F.col("order_id") * 100 + F.col("line_no")).alias("order_item_id"),
-        "order_id", "line_no", "customer_id", "placed_at",
-        F.to_date("placed_at").alias("order_day"),
-        F.lower(F.trim("auth_status")).alias("auth_norm"),
-        "channel", "is_returned", "is_cancelled", "has_voucher", "is_test",
-        "product_line_id", "seller_id", "seller_type", "quantity", "unit_price", "sales",
-        F.lower(F.trim("status")).alias("status_norm"),
-    )
+    return lines.select(*[computed.get(c, F.col(c)).alias(c) for c in columns])
 
 
-def order_lines(orders: DataFrame) -> DataFrame:
-    """Distinct orders flattened to order lines."""
-    return explode_order_lines(distinct_orders(orders))
+def order_lines(orders: DataFrame, columns: Sequence[str] = tuple(ORDER_LINE_COLUMNS)) -> DataFrame:
+    """Distinct orders flattened to order lines; only the fields behind ``columns`` are read."""
+    stored = {STORED_FIELDS.get(c, c) for c in columns}
+    item_fields = stored & set(_item_names(orders))
+    return explode_order_lines(distinct_orders(orders, stored - item_fields, item_fields or {"line_no"}), columns)
 
 
 def _not_true(col: str):
@@ -65,13 +90,14 @@ def valid_sale_lines(lines: DataFrame, start=SALES_START, end=SALES_END) -> Data
             .withColumn("value", F.col("sales")))
 
 
-def sales_lines(spark: SparkSession, tables_dir: str, start=SALES_START, end=SALES_END) -> DataFrame:
-    return valid_sale_lines(order_lines(Tables(spark, tables_dir).shop_orders), start, end)
+def sales_lines(spark: SparkSession, tables_dir: str, *columns: str, start=SALES_START, end=SALES_END) -> DataFrame:
+    """Valid sale lines with ``SALE_COLUMNS``, ``value`` and the further order-line ``columns``."""
+    return valid_sale_lines(order_lines(Tables(spark, tables_dir).shop_orders, [*SALE_COLUMNS, *columns]), start, end)
 
 
 def filter_valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid sale lines of 2024, one row per kept line."""
-    return sales_lines(spark, tables_dir).select(
+    return sales_lines(spark, tables_dir, "order_item_id", "product_line_id", "seller_type", "quantity").select(
         "order_item_id", "order_id", "customer_id", "placed_at", "product_line_id",
         "seller_type", "quantity", "value")
 
@@ -223,7 +249,8 @@ def sales_star(orders: DataFrame, products: DataFrame, users: DataFrame) -> dict
     Unknown natural keys give a NULL surrogate; the dimension keys are the natural
     keys themselves, so no row counter (and no single-task numbering) is needed.
     """
-    lines = order_lines(orders)
+    lines = order_lines(orders, ["order_item_id", "order_id", "customer_id", "placed_at", "product_line_id",
+                                 "seller_id", "quantity", "sales"])
     product_dim = products.dropDuplicates(["product_line_id"])
     customer_dim = users.dropDuplicates(["user_id"])
     pk = product_dim.select(F.col("product_line_id").alias("_pk"))
@@ -241,14 +268,17 @@ def sales_star(orders: DataFrame, products: DataFrame, users: DataFrame) -> dict
 
 
 def build_sales_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write product, customer, date and fact tables; return the fact as stored."""
+    """Write product, customer, date and fact tables and the count of fact rows with
+    unknown keys (``unknown_keys``); return the fact as stored."""
     t = Tables(spark, tables_dir)
     star = sales_star(t.shop_orders, t.product_lines, t.signups)
     base = job_dir(spark, "tables", path_tag(tables_dir), "sales_star")
     for name in ("product", "customer", "date"):
         write_table(star[name], f"{base}/dim_{name}", mode="overwrite")
     write_table(star["fact"], f"{base}/fact_sales", mode="overwrite")
-    return read_written(spark, f"{base}/fact_sales")
+    fact = read_written(spark, f"{base}/fact_sales")
+    write_table(unknown_key_report(fact), f"{base}/unknown_keys", mode="overwrite")
+    return fact
 
 
 def unknown_key_report(fact: DataFrame) -> DataFrame:
@@ -262,7 +292,7 @@ def order_status_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders by sales channel and normalised authorisation status, with row shares."""
     from marketlens.operators.reshape import crosstab
 
-    o = distinct_orders(Tables(spark, tables_dir).shop_orders).select(
+    o = distinct_orders(Tables(spark, tables_dir).shop_orders, ["channel", "auth_status"]).select(
         "channel", F.lower(F.trim("auth_status")).alias("auth_status"))
     return crosstab(o, "channel", "auth_status")
 

@@ -26,6 +26,10 @@ def _pos(c: Column) -> Column:
 
 # ---------------------------------------------------------------- profitability
 
+# Order-line columns behind the profit of an order.
+PROFIT_COLUMNS = ["order_id", "placed_at", "auth_norm", "has_voucher", "is_test", "product_line_id", "seller_type",
+                  "quantity", "sales"]
+
 def profitability_table(lines: DataFrame, products: DataFrame, commission_rate: float = 0.15,
                         delivery_fee: float = 45.0, processing_rate: float = 0.029,
                         voucher_rate: float = 0.10) -> DataFrame:
@@ -53,7 +57,7 @@ def profitability_table(lines: DataFrame, products: DataFrame, commission_rate:
 
 def order_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return profitability_table(order_lines(t.shop_orders), t.product_lines)
+    return profitability_table(order_lines(t.shop_orders, PROFIT_COLUMNS), t.product_lines)
 
 
 def profitability_summary(per_order: DataFrame) -> DataFrame:
@@ -70,6 +74,10 @@ def profitability_summary(per_order: DataFrame) -> DataFrame:
 
 FEE_TYPES = ("commission", "fulfilment", "returns_handling")
 
+# Order-line columns behind the fees.
+FEE_COLUMNS = ["order_item_id", "placed_at", "auth_norm", "is_cancelled", "is_test", "seller_id", "seller_type",
+               "quantity", "sales", "status_norm"]
+
 
 def fee_ledger(lines: DataFrame, commission_rate: float = 0.15, fulfilment_per_unit: float = 12.0,
                return_fee: float = 25.0) -> DataFrame:
@@ -98,7 +106,7 @@ def seller_fee_table(ledger: DataFrame, month: str, types: Sequence[str] = FEE_T
 
 
 def seller_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return seller_fee_table(fee_ledger(order_lines(Tables(spark, tables_dir).shop_orders)), "2024-12")
+    return seller_fee_table(fee_ledger(order_lines(Tables(spark, tables_dir).shop_orders, FEE_COLUMNS)), "2024-12")
 
 
 # ---------------------------------------------------------------- promotions
@@ -152,7 +160,8 @@ def marketing_feeds(users: DataFrame, orders: DataFrame, voucher_rate: float = 0
                     cost_per_paid_signup: float = 35.0, cost_per_social_signup: float = 20.0) -> dict[str, DataFrame]:
     """Four cost feeds derived from signups and orders: vouchers redeemed, referral
     bonuses, and paid-search and social acquisition (media costs have no user)."""
-    o = distinct_orders(orders).where(F.coalesce("has_voucher", F.lit(False)))
+    o = distinct_orders(orders, ["customer_id", "placed_at", "channel", "has_voucher"], ["sales"]).where(
+        F.coalesce("has_voucher", F.lit(False)))
     value = F.aggregate(F.coalesce("items", F.array()), F.lit(0.0), lambda a, x: a + F.coalesce(x["sales"], F.lit(0.0)))
     vouchers = o.select(month_key("placed_at").alias("month"), F.col("customer_id").alias("user_id"),
                         F.col("channel"), (value * voucher_rate).alias("cost"))
@@ -271,4 +280,4 @@ def reprice_table(lines: DataFrame, products: DataFrame, policies=DEFAULT_POLICI
 
 def reprice_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reprice_table(order_lines(t.shop_orders), t.product_lines)
+    return reprice_table(order_lines(t.shop_orders, PROFIT_COLUMNS), t.product_lines)

@@ -2,11 +2,14 @@
 Parquet scan, exact searches never form a cross product, and shares need no
 single-partition window."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from marketlens.operators.neighbours import nearest
 from marketlens.operators.reshape import frequency_table
-from marketlens.plans import payments
+from marketlens.plans import customers, payments, sales
+from marketlens.plans.orders import distinct_orders, order_lines
 
 
 def _plan(df) -> str:
@@ -33,3 +36,44 @@ def test_value_shares_have_no_single_partition_window(spark, sf_small):
     df = spark.read.parquet(f"{sf_small}/payments.parquet")
     plan = _plan(frequency_table(df, "currency"))
     assert "Window" not in plan
+
+
+def test_order_reports_read_only_needed_fields(spark, sf_tiny):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "4000")
+    try:
+        reads = {f.__name__: [line.split("ReadSchema: ")[1] for line in _plan(f(spark, sf_tiny)).splitlines()
+                              if "FileScan" in line and "placed_at" in line]
+                 for f in (sales.gmv_report, customers.cohort_retention, sales.period_over_period)}
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    items = {"gmv_report": "items:array<struct<product_line_id:bigint,seller_type:string,quantity:int,sales:double,status:string>>",
+             "cohort_retention": "items:array<struct<quantity:int,sales:double,status:string>>"}
+    for name, scans in reads.items():
+        assert scans
+        for scan in scans:
+            assert "channel" not in scan and "authed_at" not in scan
+            assert items[name] in scan if name in items else "items" not in scan
+
+
+def test_latest_load_wins_whatever_fields_are_read(spark, sf_tiny):
+    schema = spark.read.parquet(f"{sf_tiny}/shop_orders.parquet").schema
+    day = dt.datetime(2024, 5, 1)
+
+    def order(order_id, customer, channel, loaded, *items):
+        row = dict.fromkeys(schema.names) | {"order_id": order_id, "customer_id": customer, "channel": channel,
+                                             "placed_at": day, "loaded_at": loaded}
+        row["items"] = [(n, 7, 100, "retail", q, 1.0, float(q), "shipped") for n, q in items] if items != (None,) else None
+        return tuple(row[c] for c in schema.names)
+
+    later = day + dt.timedelta(days=1)
+    orders = spark.createDataFrame([
+        order(1, 9, "web", day, (1, 5), (2, 6)), order(1, 3, "app", later, (1, 2)),   # a later version with fewer lines
+        order(2, 4, "web", day, (1, 8)), order(2, 4, "web", day, (1, 8)),             # loaded twice
+        order(3, 5, "web", None, (1, 1)), order(3, 6, None, day, None),               # the dated load has no items
+    ], schema)
+    assert {(r.order_id, r.channel) for r in distinct_orders(orders, ["channel"]).collect()} == \
+        {(1, "app"), (2, "web"), (3, None)}
+    whole = {(r.order_item_id, r.customer_id, r.quantity) for r in order_lines(orders).collect()}
+    narrow = order_lines(orders, ["order_item_id", "customer_id", "quantity"])
+    assert narrow.columns == ["order_item_id", "customer_id", "quantity"]
+    assert {tuple(r) for r in narrow.collect()} == whole == {(101, 3, 2), (201, 4, 8)}
