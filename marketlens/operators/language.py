@@ -149,57 +149,79 @@ GAZETTEER_BLOCK_ROWS = 200_000
 TEXT_BLOCK_ROWS = 20_000
 
 
-def _find_entities(key: str, col: str):
+def _fold(text: str) -> str:
+    """Lower case, character by character, so that positions stay."""
+    return "".join(low if len(low := c.lower()) == 1 else c for c in text)
+
+
+def _find_phrases(col: str):
     def run(gaz: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
         import ahocorasick
 
+        labels: dict[str, set] = {}
+        for phrase, label in zip(gaz["phrase"], gaz["label"]):
+            words = (phrase or "").split()
+            if words:
+                labels.setdefault(_fold(" ".join(words)), set()).add(label)
         auto = ahocorasick.Automaton()
-        for phrase, label in zip(gaz["_p"], gaz["label"]):
-            if phrase:
-                auto.add_word(phrase, (phrase, label))
-        auto.make_automaton()
-        out = {"key": [], "entity": [], "label": [], "start": [], "end": []}
-        for k, text in zip(docs[key], docs[col]):
-            if not text:
-                continue
-            low = text.lower()
-            found = []
-            for end, (phrase, label) in auto.iter(low):
-                start = end - len(phrase) + 1
-                before = low[start - 1] if start > 0 else " "
-                after = low[end + 1] if end + 1 < len(low) else " "
-                if not before.isalnum() and not after.isalnum():
-                    found.append((start, end + 1, label))
-            # longest match wins at each start; later matches may not overlap kept ones
-            found.sort(key=lambda f: (f[0], -(f[1] - f[0]), f[2]))
-            last_end = -1
-            for start, end, label in found:
-                if start >= last_end:
-                    out["key"].append(k)
-                    out["entity"].append(text[start:end])
-                    out["label"].append(label)
-                    out["start"].append(start)
-                    out["end"].append(end)
-                    last_end = end
-        return pd.DataFrame(out)
+        for phrase, found in labels.items():
+            auto.add_word(phrase, (len(phrase), found))
+        out = []
+        if labels:
+            auto.make_automaton()
+            for row, text in enumerate(docs[col]):
+                # a run of white space counts as one space; ``at`` leads back to the text as written
+                at = [i for i, c in enumerate(text) if not c.isspace() or i == 0 or not text[i - 1].isspace()]
+                folded = _fold("".join(" " if text[i].isspace() else text[i] for i in at))
+                for last, (length, found) in auto.iter(folded):
+                    first = last - length + 1
+                    if not (first and folded[first - 1].isalnum()) and not folded[last + 1:last + 2].isalnum():
+                        start, end = at[first], at[last] + 1
+                        out += [(row, text[start:end], label, start, end) for label in found]
+        found = pd.DataFrame(out, columns=["row", "entity", "label", "start", "end"])
+        found.insert(0, "key", docs.iloc[found.pop("row").astype(int), 0].to_numpy())
+        return found
 
     return run
 
 
-def extract_entities(df: DataFrame, key: str, col: str, gazetteer: DataFrame) -> DataFrame:
-    """``(key, entity, label, start, end)`` for gazetteer phrases (places, domain terms)
-    found as whole words, case-insensitively; ``start``/``end`` are 0-based character
-    offsets, end exclusive.  Overlaps keep the longest phrase starting first.
+def phrase_matches(df: DataFrame, key: str, col: str, gazetteer: DataFrame) -> DataFrame:
+    """Every match of a gazetteer phrase, ``(key, entity, label, start, end)``, overlapping ones included.
 
-    Matches within one block of gazetteer phrases never overlap; a match from one
-    block may overlap one from another block when the gazetteer spans blocks.
+    Case is ignored and any run of white space stands for any other; no letter or digit may
+    stand next to a match.  Blank phrases match nothing.  Offsets are 0-based, end exclusive.
     """
-    gaz = gazetteer.select(F.lower(F.trim("phrase")).alias("_p"), "label").dropDuplicates(["_p"])
-    key_type = dict(df.dtypes)[key]
-    return block_cogroup(gaz, df.select(key, col), "_p", key, GAZETTEER_BLOCK_ROWS, TEXT_BLOCK_ROWS,
-                         _find_entities(key, col),
-                         f"key {key_type}, entity string, label string, start int, `end` int") \
-        .withColumnRenamed("key", key)
+    return block_cogroup(gazetteer.select("phrase", "label").distinct(), df.select(key, col).where(F.col(col).isNotNull()),
+                         "phrase", key, GAZETTEER_BLOCK_ROWS, TEXT_BLOCK_ROWS, _find_phrases(col),
+                         f"key {dict(df.dtypes)[key]}, entity string, label string, start int, `end` int") \
+        .withColumnRenamed("key", key).distinct()
+
+
+def _leftmost(spans: pd.Series) -> pd.Series:
+    """Of spans sorted by start, those that begin at or after the end of the one kept before."""
+    kept = []
+    for row in spans:
+        end, starts = 0, []
+        for span in row:
+            if span["start"] >= end:
+                starts.append(span["start"])
+                end = span["end"]
+        kept.append(starts)
+    return pd.Series(kept)
+
+
+def extract_entities(df: DataFrame, key: str, col: str, gazetteer: DataFrame) -> DataFrame:
+    """``(key, entity, label, start, end)`` for gazetteer phrases (places, domain terms), matched as
+    ``phrase_matches`` does.  Of overlapping matches the first to start stays, of those the longest;
+    a phrase with several labels gives a row for each."""
+    from pyspark.sql.functions import pandas_udf
+
+    found = phrase_matches(df, key, col, gazetteer)
+    longest = found.groupBy(key, "start").agg(
+        F.max("end").alias("end"), F.max_by(F.struct("entity"), "end")["entity"].alias("entity"))
+    kept = longest.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_s")) \
+        .select(key, F.explode(pandas_udf(_leftmost, "array<int>")("_s")).alias("start"))
+    return found.join(longest.join(kept, [key, "start"]).select(key, "start", "end"), [key, "start", "end"], "left_semi")
 
 
 def redact_text(df: DataFrame, key: str, col: str, spans: DataFrame | None = None,
@@ -338,19 +360,28 @@ def rank_profiles(profiles: DataFrame, briefs: DataFrame, profile_key: str, brie
 
 # ---------------------------------------------------------------- word error
 
+def word_edits(truth: list[str], pred: list[str]) -> int:
+    """Fewest insertions, deletions and substitutions of words; one long integer holds a whole column of the table."""
+    if not truth:
+        return len(pred)
+    places: dict[str, int] = {}
+    for i, word in enumerate(truth):
+        places[word] = places.get(word, 0) | 1 << i
+    mask, last = (1 << len(truth)) - 1, 1 << len(truth) - 1
+    up, down, edits = mask, 0, len(truth)
+    for word in pred:
+        same = places.get(word, 0)
+        diagonal = (((same & up) + up) ^ up) | same
+        right_up, right_down = down | ~(diagonal | up) & mask, up & diagonal
+        edits += bool(right_up & last) - bool(right_down & last)
+        right_up, right_down = right_up << 1 | 1, right_down << 1
+        same |= down
+        up, down = (right_down | ~(same | right_up)) & mask, right_up & same & mask
+    return edits
+
+
 def _word_edit_distance(truth: pd.Series, pred: pd.Series) -> pd.Series:
-    out = []
-    for t, p in zip(truth, pred):
-        a = (t or "").split()
-        b = (p or "").split()
-        prev = list(range(len(b) + 1))
-        for i, wa in enumerate(a, 1):
-            cur = [i] + [0] * len(b)
-            for j, wb in enumerate(b, 1):
-                cur[j] = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (wa != wb))
-            prev = cur
-        out.append(prev[-1])
-    return pd.Series(out, dtype="int64")
+    return pd.Series([word_edits((t or "").split(), (p or "").split()) for t, p in zip(truth, pred)], dtype="int64")
 
 
 def word_error(df: DataFrame, truth: str, predicted: str) -> DataFrame:

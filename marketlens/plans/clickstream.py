@@ -12,6 +12,7 @@ from marketlens.functions.calendar import day_of_week, month_key
 from marketlens.functions.text import normalize_term
 from marketlens.operators.relational import band, top_k_per_group
 from marketlens.plans.common import bounded_broadcast, product_hierarchy
+from marketlens.plans.orders import sales_lines
 from marketlens.session import job_dir, path_tag
 from marketlens.sources.files import read_written, write_table
 from marketlens.sources.tables import Tables
@@ -283,3 +284,32 @@ def search_term_table(events: DataFrame, k: int = 50) -> DataFrame:
 
 def search_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_term_table(Tables(spark, tables_dir).page_impressions)
+
+
+# ---------------------------------------------------------------- shopping funnel
+
+def funnel_table(imp: DataFrame, sales: DataFrame, users: DataFrame, days: int = 7) -> DataFrame:
+    """Users per month and channel who viewed a product, and who added to the cart or bought within ``days`` of it.
+
+    A later step can belong to the first view of its own month or of the month ``days`` earlier, so
+    steps meet views by user and month, never all steps of a user with all their views.
+    """
+    seen = imp.where("user_id is not null")
+    views = seen.where("event_name = 'product_view'").groupBy("user_id", month_key("event_time").alias("month")).agg(
+        F.min("event_time").alias("at"))
+    steps = seen.where("event_name = 'add_to_cart'").select("user_id", F.col("event_time").alias("time"), F.lit(False).alias("buys")) \
+        .union(sales.select("customer_id", "placed_at", F.lit(True)))
+    back = F.make_dt_interval(F.lit(days))
+    steps = steps.select("*", F.explode(F.array_distinct(F.array(month_key("time"), month_key(F.col("time") - back)))).alias("month"))
+    after = steps.join(views, ["user_id", "month"]).where((F.col("time") >= F.col("at")) & (F.col("time") < F.col("at") + back)) \
+        .groupBy("user_id", "month").agg(F.bool_or(~F.col("buys")).alias("carted"), F.bool_or("buys").alias("bought"))
+    channels = users.select("user_id", F.lower(F.trim("channel")).alias("channel"))
+    per = views.join(after, ["user_id", "month"], "left").join(channels, "user_id", "left").groupBy("month", "channel").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if("carted").alias("carted"), F.count_if("bought").alias("buyers"))
+    return per.withColumn("conversion", F.col("buyers") / F.col("viewers"))
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly shopping funnel by signup channel."""
+    t = Tables(spark, tables_dir)
+    return funnel_table(impressions(t.page_impressions.where(parseable(t.page_impressions))), sales_lines(spark, tables_dir), t.signups)

@@ -372,6 +372,14 @@ def reverse_geocode(points: DataFrame, places: DataFrame, key: str = "stop_id",
         F.col("_key").alias(key), F.col("_pid").alias("place_id"), "city", "country", F.col("_km").alias("km"))
 
 
+def stop_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City and country of the known place nearest to each stop with coordinates."""
+    t = Tables(spark, tables_dir)
+    places = t.gazetteer.where("label = 'place'").select(F.col("entry_id").alias("place_id"), F.col("phrase").alias("city"),
+                                                         "country", "latitude", "longitude")
+    return reverse_geocode(valid_stops(t.delivery_stops), places).withColumnRenamed("place_id", "entry_id")
+
+
 def _assign(loads: pd.DataFrame, fleet: pd.DataFrame) -> pd.DataFrame:
     fleet = fleet.sort_values("vehicle_id")
     used: set = set()

@@ -1,90 +1,101 @@
-"""Football league tables and match outcome probabilities from a matches table
-(``league, home_team, away_team, home_goals, away_goals`` and optional expected
-goals ``home_xg, away_xg``).
+"""Football league tables and match outcome chances from a table of matches.
 
-Team strengths are grouped aggregates; outcome probabilities are exact Poisson
-sums computed per fixture with array expressions, so there is no simulation and
-no shuffle beyond the strength aggregates.
+Team figures are grouped aggregates.  Outcome chances are exact Poisson sums computed
+per fixture with array expressions, carried on until nothing is left to add.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.sources.tables import Tables
 
-def _team_rows(matches: DataFrame) -> DataFrame:
-    """Each match seen from both sides: (league, team, venue, scored, conceded, xg for/against)."""
-    has_xg = "home_xg" in matches.columns
-    xg_h = F.col("home_xg").cast("double") if has_xg else F.lit(None).cast("double")
-    xg_a = F.col("away_xg").cast("double") if has_xg else F.lit(None).cast("double")
-    sides = F.array(
-        F.struct(F.col("home_team").alias("team"), F.lit("home").alias("venue"), F.col("home_goals").alias("gf"),
-                 F.col("away_goals").alias("ga"), xg_h.alias("xf"), xg_a.alias("xa")),
-        F.struct(F.col("away_team").alias("team"), F.lit("away").alias("venue"), F.col("away_goals").alias("gf"),
-                 F.col("home_goals").alias("ga"), xg_a.alias("xf"), xg_h.alias("xa")))
-    played = matches.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
-    return played.select("league", F.inline(sides))
-
-
-def league_table(matches: DataFrame) -> DataFrame:
-    """Per league and team: played, won, drawn, lost, goals for and against, goal
-    difference, expected goal difference and points (3 a win, 1 a draw), ranked by
-    points, then goal difference, then goals scored (ties share a rank)."""
-    t = _team_rows(matches)
-    per = t.groupBy("league", "team").agg(
-        F.count(F.lit(1)).alias("played"), F.count_if(F.col("gf") > F.col("ga")).alias("won"),
-        F.count_if(F.col("gf") == F.col("ga")).alias("drawn"), F.count_if(F.col("gf") < F.col("ga")).alias("lost"),
-        F.sum("gf").alias("goals_for"), F.sum("ga").alias("goals_against"),
-        F.sum("xf").alias("xg_for"), F.sum("xa").alias("xg_against"))
-    per = per.select("*", (F.col("goals_for") - F.col("goals_against")).alias("goal_difference"),
-                     (F.col("xg_for") - F.col("xg_against")).alias("xg_difference"),
-                     (F.col("won") * 3 + F.col("drawn")).alias("points"))
-    w = Window.partitionBy("league").orderBy(F.col("points").desc(), F.col("goal_difference").desc(),
-                                             F.col("goals_for").desc())
-    return per.withColumn("position", F.rank().over(w))
-
-
-def _pmf(lam: Column, k: Column) -> Column:
-    return F.exp(-lam) * F.pow(lam, k) / F.factorial(k)
-
-
-def match_probabilities(matches: DataFrame, fixtures: DataFrame, max_goals: int = 15) -> DataFrame:
-    """Home win, draw, away win, clean sheets and over 2.5 goals for each fixture
-    (``league, home_team, away_team``).
-
-    Expected goals = attack (goals scored per game) x opposing defence (goals
-    conceded per game) / league goals per team-game x venue factor, the factor
-    being the share of the league's goals scored at that venue over 0.5.  Win and
-    draw chances sum the Poisson grid up to ``max_goals`` each; clean sheets and
-    over 2.5 are exact closed forms.  Teams without played matches get NULL.
+
+def team_rows(matches: DataFrame) -> DataFrame:
+    """Each played match with a result, once, from both sides: goals and expected goals for and against."""
+    def side(own: str, other: str) -> Column:
+        return F.struct(F.col(f"{own}_team").alias("team"), F.lit(own).alias("venue"), F.col(f"{own}_goals").alias("scored"),
+                        F.col(f"{other}_goals").alias("conceded"), F.col(f"{own}_xg").alias("xg_for"),
+                        F.col(f"{other}_xg").alias("xg_against"))
+
+    played = matches.where("is_played and home_goals is not null and away_goals is not null").dropDuplicates(["match_id"])
+    return played.select("league", F.inline(F.array(side("home", "away"), side("away", "home"))))
+
+
+def standings(matches: DataFrame) -> DataFrame:
+    """Per league and team: results, points (3 a win, 1 a draw), goals and the position by points, goal difference, goals."""
+    won, drawn = F.count_if(F.col("scored") > F.col("conceded")), F.count_if(F.col("scored") == F.col("conceded"))
+    per = team_rows(matches).groupBy("league", "team").agg(
+        F.count(F.lit(1)).alias("games"), won.alias("wins"), drawn.alias("draws"),
+        F.count_if(F.col("scored") < F.col("conceded")).alias("losses"), (3 * won + drawn).alias("points"),
+        F.sum("scored").alias("goals_for"), F.sum("conceded").alias("goals_against"),
+        F.sum(F.col("scored") - F.col("conceded")).cast("long").alias("goal_diff"),
+        F.round(F.sum(F.col("xg_for") - F.col("xg_against")), 3).alias("xg_diff"))
+    order = Window.partitionBy("league").orderBy(F.desc("points"), F.desc("goal_diff"), F.desc("goals_for"))
+    return per.select("league", "team", F.rank().over(order).alias("position"), *per.columns[2:])
+
+
+def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League standings of the played matches."""
+    return standings(Tables(spark, tables_dir).matches)
+
+
+def _ratio(a: Column, b: Column) -> Column:
+    """a / b, where nothing over nothing is 0."""
+    return F.coalesce(F.try_divide(a, b), F.lit(0.0))
+
+
+def outcome(home: Column, away: Column) -> Column:
+    """Chances ``(home, draw, away)`` when the goals are independent Poisson numbers with these means.
+
+    The sum runs over goals k; it ends more than ten deviations above the larger mean, where the
+    rest is below the precision of a double.
+    """
+    largest = F.greatest(home, away)
+    zero = F.lit(0.0)
+    start = F.struct(F.exp(-home).alias("h"), F.exp(-away).alias("a"), zero.alias("h_below"), zero.alias("a_below"),
+                     zero.alias("home"), zero.alias("draw"), zero.alias("away"))
+
+    def add(s: Column, k: Column) -> Column:
+        return F.struct((s["h"] * home / (k + 1)).alias("h"), (s["a"] * away / (k + 1)).alias("a"),
+                        (s["h_below"] + s["h"]).alias("h_below"), (s["a_below"] + s["a"]).alias("a_below"),
+                        (s["home"] + s["h"] * s["a_below"]).alias("home"), (s["draw"] + s["h"] * s["a"]).alias("draw"),
+                        (s["away"] + s["a"] * s["h_below"]).alias("away"))
+
+    return F.aggregate(F.sequence(F.lit(0), F.ceil(largest + 10 * F.sqrt(largest) + 30).cast("int")), start, add)
+
+
+def fixture_chances(matches: DataFrame) -> DataFrame:
+    """Chances of the matches still to play, for teams that have played at home and away in their league.
+
+    Goals to expect = attack (mean expected goals for) x the opponent's defence (mean against) / mean
+    attack of the league x venue factor (twice the team's share of the goals in its matches there).
     """
-    t = _team_rows(matches)
-    strength = t.groupBy("league", "team").agg(F.avg("gf").alias("attack"), F.avg("ga").alias("defence"))
-    league = t.groupBy("league").agg(
-        F.avg("gf").alias("mean_goals"),
-        F.try_divide(F.sum(F.when(F.col("venue") == "home", F.col("gf"))), F.sum("gf")).alias("_home_share"))
-    h = strength.select("league", F.col("team").alias("home_team"), F.col("attack").alias("_ha"),
-                        F.col("defence").alias("_hd"))
-    a = strength.select("league", F.col("team").alias("away_team"), F.col("attack").alias("_aa"),
-                        F.col("defence").alias("_ad"))
-    f = fixtures.join(league, "league", "left").join(h, ["league", "home_team"], "left") \
-        .join(a, ["league", "away_team"], "left")
-    lam_h = F.try_divide(F.col("_ha") * F.col("_ad"), F.col("mean_goals")) * (F.col("_home_share") / 0.5)
-    lam_a = F.try_divide(F.col("_aa") * F.col("_hd"), F.col("mean_goals")) * ((1 - F.col("_home_share")) / 0.5)
-    f = f.withColumn("home_xg", lam_h).withColumn("away_xg", lam_a)
-    ks = F.sequence(F.lit(0), F.lit(max_goals))
-    ph = F.transform(ks, lambda k: _pmf(F.col("home_xg"), k))
-    pa = F.transform(ks, lambda k: _pmf(F.col("away_xg"), k))
-    f = f.withColumn("_ph", ph).withColumn("_pa", pa)
-    # P(away goals < i) for each i, as a running sum of the away pmf
-    cdf_below = F.transform(ks, lambda i: F.aggregate(F.slice("_pa", 1, i), F.lit(0.0), lambda s, x: s + x))
-    f = f.withColumn("_below", cdf_below)
-    home_win = F.aggregate(F.zip_with("_ph", "_below", lambda p, c: p * c), F.lit(0.0), lambda s, x: s + x)
-    draw = F.aggregate(F.zip_with("_ph", "_pa", lambda p, q: p * q), F.lit(0.0), lambda s, x: s + x)
-    tot = F.col("home_xg") + F.col("away_xg")
-    over = F.lit(1.0) - F.exp(-tot) * (1 + tot + tot * tot / 2)
-    return f.select("league", "home_team", "away_team", "home_xg", "away_xg", home_win.alias("home_win"),
-                    draw.alias("draw"), (F.lit(1.0) - home_win - draw).alias("away_win"),
-                    F.exp(-F.col("away_xg")).alias("home_clean_sheet"), F.exp(-F.col("home_xg")).alias("away_clean_sheet"),
-                    over.alias("over_2_5"))
+    def factor(venue: str) -> Column:
+        there = F.col("venue") == venue
+        return 2 * _ratio(F.sum(F.when(there, F.col("scored"))), F.sum(F.when(there, F.col("scored") + F.col("conceded"))))
+
+    teams = team_rows(matches).where("xg_for is not null and xg_against is not null").groupBy("league", "team").agg(
+        F.avg("xg_for").alias("attack"), F.avg("xg_against").alias("defence"), factor("home").alias("home_factor"),
+        factor("away").alias("away_factor"), (F.count_distinct("venue") == 2).alias("both_venues"))
+    leagues = teams.groupBy("league").agg(F.avg("attack").alias("mean_attack"))
+    ready = teams.where("both_venues")
+    home = ready.select("league", F.col("team").alias("home_team"), F.col("attack").alias("h_attack"),
+                        F.col("defence").alias("h_defence"), "home_factor")
+    away = ready.select("league", F.col("team").alias("away_team"), F.col("attack").alias("a_attack"),
+                        F.col("defence").alias("a_defence"), "away_factor")
+    fixtures = matches.where("not is_played").dropDuplicates(["match_id"]).select("match_id", "league", "home_team", "away_team")
+    f = fixtures.join(home, ["league", "home_team"]).join(away, ["league", "away_team"]).join(leagues, "league").select(
+        "match_id", (_ratio(F.col("h_attack") * F.col("a_defence"), F.col("mean_attack")) * F.col("home_factor")).alias("home_rate"),
+        (_ratio(F.col("a_attack") * F.col("h_defence"), F.col("mean_attack")) * F.col("away_factor")).alias("away_rate"))
+    both = F.col("home_rate") + F.col("away_rate")
+    return f.withColumn("o", outcome(F.col("home_rate"), F.col("away_rate"))).select(
+        "match_id", "home_rate", "away_rate", F.col("o.home").alias("home_win"), "o.draw", F.col("o.away").alias("away_win"),
+        F.exp(-F.col("away_rate")).alias("home_clean_sheet"), F.exp(-F.col("home_rate")).alias("away_clean_sheet"),
+        (1 - F.exp(-both) * (1 + both + both * both / 2)).alias("over_2_5"))
+
+
+def match_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chances of win, draw, clean sheet and over 2.5 goals for every coming fixture."""
+    return fixture_chances(Tables(spark, tables_dir).matches)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import calendar_parts, date_key, month_key
 from marketlens.operators.relational import latest_per_key, one_row_per_key
-from marketlens.session import job_dir, path_tag
+from marketlens.session import fresh_dir, job_dir, path_tag
 from marketlens.sources.files import read_written, write_table
 from marketlens.sources.tables import Tables
 
@@ -153,6 +153,28 @@ def cdc_latest_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_written(spark, path).select(*ORDER_ITEM_STATE_COLUMNS)
 
 
+def item_versions(log: DataFrame) -> DataFrame:
+    """Every version of every order line with the period in which it was valid.
+
+    Versions follow ``updated_at``; of the log rows of one version the last inserted counts, then 'u' over 'c'.
+    """
+    rows = change_rows(log).where(F.col("updated_at").isNotNull())
+    versions = latest_per_key(rows, ["order_item_id", "updated_at"],
+                              [F.col("insert_time"), (F.col("op") == "u").cast("int"), F.col("status"), F.col("quantity")])
+    w = Window.partitionBy("order_item_id").orderBy("updated_at")
+    following = F.lead("updated_at").over(w)
+    return versions.select("order_item_id", F.row_number().over(w).alias("version_no"), F.col("updated_at").alias("valid_from"),
+                           following.alias("valid_to"), following.isNull().alias("is_current"), "quantity",
+                           F.lower(F.trim("status")).alias("status_norm"))
+
+
+def order_item_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history table of the order lines and return it as stored."""
+    path = fresh_dir(spark, "tables", path_tag(tables_dir), "order_item_history")
+    write_table(item_versions(Tables(spark, tables_dir).order_item_log), path, mode="errorifexists")
+    return read_written(spark, path)
+
+
 # ---------------------------------------------------------------- patches and evolution
 
 def patch_line_status(orders: DataFrame, updates: DataFrame, status_col: str = "status") -> DataFrame:

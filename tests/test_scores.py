@@ -63,28 +63,33 @@ def test_predictive_power_matches_pandas(spark):
     assert abs(got["signal"][0] - (1 - sm / sb)) < 1e-9
 
 
-def test_league_table_and_probabilities(spark):
-    # made-up results for the test
-    rows = [("L", "A", "B", 2, 0, 1.5, 0.4), ("L", "B", "C", 1, 1, 1.0, 1.2), ("L", "C", "A", 0, 3, 0.3, 2.1),
-            ("L", "A", "C", 1, 1, 1.1, 0.9), ("L", "B", "A", None, None, None, None)]
-    m = spark.createDataFrame(rows, "league string, home_team string, away_team string, home_goals int, "
-                                    "away_goals int, home_xg double, away_xg double")
-    t = {r.team: (r.played, r.points, r.goal_difference, r.position) for r in matches.league_table(m).collect()}
-    assert t == {"A": (3, 7, 5, 1), "B": (2, 1, -2, 3), "C": (3, 2, -3, 2)}
-    fx = spark.createDataFrame([("L", "B", "C"), ("L", "A", "Z")], "league string, home_team string, away_team string")
-    got = {r.home_team: r for r in matches.match_probabilities(m, fx).collect()}
-    # by hand: goals per team-game 9/8; home share 4/9
-    att = {"B": 1 / 2, "C": 2 / 3}
-    dfc = {"B": 3 / 2, "C": 5 / 3}
-    mean, hs = 9 / 8, 4 / 9
-    lh, la = att["B"] * dfc["C"] / mean * hs / 0.5, att["C"] * dfc["B"] / mean * (1 - hs) / 0.5
+def test_standings_and_fixture_chances(spark):
+    # made-up results for the test; match 3 was loaded twice
+    rows = [(1, "A", "B", True, 2, 0, 1.5, 0.4), (2, "B", "C", True, 1, 1, 1.0, 1.2), (3, "C", "A", True, 0, 3, 0.3, 2.1),
+            (3, "C", "A", True, 0, 3, 0.3, 2.1), (4, "A", "C", True, 1, 1, 1.1, 0.9), (5, "D", "A", True, None, 1, None, None),
+            (6, "B", "C", False, None, None, None, None), (7, "A", "Z", False, None, None, None, None)]
+    m = spark.createDataFrame(rows, "match_id long, home_team string, away_team string, is_played boolean, home_goals int, "
+                                    "away_goals int, home_xg double, away_xg double").withColumn("league", F.lit("L"))
+    t = {r.team: (r.games, r.points, r.goal_diff, r.xg_diff, r.position) for r in matches.standings(m).collect()}
+    assert t == {"A": (3, 7, 5, 3.1, 1), "B": (2, 1, -2, -1.3, 3), "C": (3, 2, -3, -1.8, 2)}
+    (r,) = matches.fixture_chances(m).collect()  # Z never played
+    attack = {"A": (1.5 + 2.1 + 1.1) / 3, "B": (0.4 + 1.0) / 2, "C": (1.2 + 0.3 + 0.9) / 3}
+    defence = {"B": (1.5 + 1.2) / 2, "C": (1.0 + 2.1 + 1.1) / 3}
+    mean = sum(attack.values()) / 3
+    lh = attack["B"] * defence["C"] / mean * 2 * 1 / 2  # B at home: 1 of 2 goals
+    la = attack["C"] * defence["B"] / mean * 2 * 2 / 4  # C away: 2 of 4 goals
+
     def pmf(lam, k):
         return math.exp(-lam) * lam ** k / math.factorial(k)
 
     win = sum(pmf(lh, i) * pmf(la, j) for i in range(40) for j in range(i))
     draw = sum(pmf(lh, i) * pmf(la, i) for i in range(40))
-    r = got["B"]
-    assert abs(r.home_xg - lh) < 1e-12 and abs(r.home_win - win) < 1e-9 and abs(r.draw - draw) < 1e-9
-    assert abs(r.home_clean_sheet - math.exp(-la)) < 1e-12
+    assert r.match_id == 6 and abs(r.home_rate - lh) < 1e-12 and abs(r.away_rate - la) < 1e-12
+    assert abs(r.home_win - win) < 1e-12 and abs(r.draw - draw) < 1e-12 and abs(r.home_win + r.draw + r.away_win - 1) < 1e-12
+    assert abs(r.home_clean_sheet - math.exp(-la)) < 1e-12 and abs(r.away_clean_sheet - math.exp(-lh)) < 1e-12
     assert abs(r.over_2_5 - (1 - sum(pmf(lh + la, k) for k in range(3)))) < 1e-12
-    assert got["A"].home_xg is None
+
+
+def test_outcome_has_no_upper_limit(spark):
+    o = spark.range(1).select(matches.outcome(F.lit(60.0), F.lit(40.0)).alias("o")).first().o
+    assert abs(o.home + o.draw + o.away - 1) < 1e-12 and o.home > 0.97
