@@ -7,6 +7,7 @@ run per plan inside ``applyInPandas``; everything else is native Spark.
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -19,8 +20,8 @@ from marketlens.session import ship_package
 from marketlens.sources.tables import Tables
 
 EARTH_RADIUS_KM = 6371.0
-# Stops per plan handled in one task; larger plans are rejected rather than truncated.
-MAX_PLAN_STOPS = 200_000
+# Stops whose distances to the whole plan are held at a time.
+SILHOUETTE_ROWS = 256
 
 
 def valid_stops(stops: DataFrame) -> DataFrame:
@@ -63,8 +64,6 @@ def assign_clusters(pdf: pd.DataFrame, vehicles: list) -> pd.DataFrame:
     """
     pdf = pdf.sort_values("stop_id").reset_index(drop=True)
     n, k_all = len(pdf), len(vehicles)
-    if n > MAX_PLAN_STOPS:
-        raise ValueError(f"plan {pdf['plan_id'].iloc[0]} has {n} stops; split it before clustering")
     lat, lon = pdf["latitude"].to_numpy(float), pdf["longitude"].to_numpy(float)
     ids = pdf["stop_id"].to_numpy()
     weights = pdf["weight_kg"].to_numpy(float)
@@ -190,18 +189,162 @@ def silhouettes(pdf: pd.DataFrame) -> pd.DataFrame:
     lat, lon = pdf["latitude"].to_numpy(float), pdf["longitude"].to_numpy(float)
     lab = pdf["cluster_id"].to_numpy()
     n = len(pdf)
-    dist = _hav(lat[:, None], lon[:, None], lat[None, :], lon[None, :])
-    labels = np.unique(lab)
+    _, cluster = np.unique(lab, return_inverse=True)
+    sizes = np.bincount(cluster)
     sil = np.zeros(n)
-    if len(labels) > 1:
-        for i in range(n):
-            own = lab == lab[i]
-            if own.sum() <= 1:
-                continue
-            a = dist[i, own & (np.arange(n) != i)].mean()
-            b = min(dist[i, lab == other].mean() for other in labels if other != lab[i])
-            m = max(a, b)
-            sil[i] = (b - a) / m if m > 0 else 0.0
+    if len(sizes) > 1:
+        member = np.eye(len(sizes))[cluster]
+        for start in range(0, n, SILHOUETTE_ROWS):
+            rows = np.arange(start, min(start + SILHOUETTE_ROWS, n))
+            own = cluster[rows]
+            # summed distances from these stops to every cluster
+            sums = _hav(lat[rows, None], lon[rows, None], lat[None, :], lon[None, :]) @ member
+            at = np.arange(len(rows)), own
+            a = sums[at] / np.maximum(sizes[own] - 1, 1)
+            means = sums / sizes
+            means[at] = np.inf
+            b = means.min(axis=1)
+            largest = np.maximum(a, b)
+            sil[rows] = np.where((sizes[own] > 1) & (largest > 0), (b - a) / np.where(largest > 0, largest, 1), 0.0)
+    poor = float((sil < -0.5).mean()) if n else 0.0
+    return pd.DataFrame({"stop_id": pdf["stop_id"].astype("int64"), "plan_id": pdf["plan_id"],
+                         "silhouette": sil, "poor_share": poor})
+
+
+def quality_table(stops: DataFrame, clusters: DataFrame) -> DataFrame:
+    ship_package(stops.sparkSession)
+    s = (valid_stops(stops).select("stop_id", "latitude", "longitude")
+         .join(clusters.where(F.col("cluster_id").isNotNull()), "stop_id"))
+    return s.groupBy("plan_id").applyInPandas(silhouettes, "stop_id long, plan_id string, silhouette double, poor_share double")
+
+
+def cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality_table(t.delivery_stops, cluster_table(t.delivery_stops, t.fleet))
+
+
+def rebalance(pdf: pd.DataFrame, tolerance: float = 1.1) -> pd.DataFrame:
+    """Move the lightest stops of overloaded clusters to the least loaded cluster.
+
+    Overloaded means above ``tolerance`` times the plan's mean cluster weight.  A
+    move happens only when it lowers the larger of the two loads, so it ends.
+    """
+    pdf = pdf.sort_values("stop_id").reset_index(drop=True)
+    new = pdf["cluster_id"].to_numpy().copy()
+    w = pdf["weight_kg"].to_numpy(float)
+    ids = sorted(set(new.tolist()))
+    if len(ids) > 1:
+        target = w.sum() / len(ids) * tolerance
+        loads = {c: w[new == c].sum() for c in ids}
+        lightest = {c: [(w[i], i) for i in np.flatnonzero(new == c)] for c in ids}
+        for heap in lightest.values():
+            heapq.heapify(heap)
+        for _ in range(len(pdf)):
+            heavy = max(ids, key=lambda c: (loads[c], -c))
+            light = min(ids, key=lambda c: (loads[c], c))
+            if loads[heavy] <= target or heavy == light:
+                break
+            weight, i = lightest[heavy][0]
+            if max(loads[heavy] - weight, loads[light] + weight) >= loads[heavy]:
+                break
+            heapq.heappush(lightest[light], heapq.heappop(lightest[heavy]))
+            loads[heavy] -= weight
+            loads[light] += weight
+            new[i] = light
+    return pd.DataFrame({"stop_id": pdf["stop_id"].astype("int64"), "plan_id": pdf["plan_id"],
+                         "cluster_id": pd.array(cluster, dtype="Int32"), "vehicle_id": pd.Series(vehicle, dtype="object")})
+
+
+def _vehicles(fleet_pdf: pd.DataFrame) -> list:
+    """Vehicles of one depot, largest first: (id, max weight, max stops)."""
+    v = [(r.vehicle_id, float(r.max_weight_kg), int(r.max_stops)) for r in fleet_pdf.itertuples(index=False)]
+    return sorted(v, key=lambda x: (-x[1], -x[2], x[0]))
+
+
+def _cluster_plan(stops_pdf: pd.DataFrame, fleet_pdf: pd.DataFrame) -> pd.DataFrame:
+    if stops_pdf.empty:
+        return pd.DataFrame(columns=["stop_id", "plan_id", "cluster_id", "vehicle_id"])
+    return assign_clusters(stops_pdf, _vehicles(fleet_pdf))
+
+
+def cluster_table(stops: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Capacity-bounded clusters per plan.
+
+    Each plan's stops meet the active vehicles of its depot in one cogroup: the
+    fleet is paired with the plans of its depot by a join, so no table passes
+    through the driver and each task holds one plan and one depot's vehicles.
+    """
+    ship_package(stops.sparkSession)
+    v = valid_stops(stops).select("stop_id", "plan_id", "depot", "latitude", "longitude", "weight_kg")
+    plans = v.select(F.col("plan_id").alias("_plan"), F.col("depot").alias("_depot")).distinct()
+    vehicles = (fleet.where(F.col("active") & F.col("max_weight_kg").isNotNull() & F.col("max_stops").isNotNull())
+                .join(plans, F.col("depot") == F.col("_depot"))
+                .select(F.col("_plan").alias("plan_id"), "vehicle_id", "max_weight_kg", "max_stops"))
+    return v.groupBy("plan_id").cogroup(vehicles.groupBy("plan_id")).applyInPandas(
+        _cluster_plan, "stop_id long, plan_id string, cluster_id int, vehicle_id string")
+
+
+def cluster_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cluster_table(t.delivery_stops, t.fleet)
+
+
+def nearest_neighbour_route(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Visit order from the plan centroid: always the nearest unvisited stop (ties: smaller id)."""
+    pdf = pdf.sort_values("stop_id").reset_index(drop=True)
+    lat, lon = pdf["latitude"].to_numpy(float), pdf["longitude"].to_numpy(float)
+    ids = pdf["stop_id"].to_numpy()
+    cur_lat, cur_lon = float(pdf["c_lat"].iloc[0]), float(pdf["c_lon"].iloc[0])
+    left = list(range(len(pdf)))
+    order, legs = [], []
+    while left:
+        d = _hav(cur_lat, cur_lon, lat[left], lon[left])
+        j = min(range(len(left)), key=lambda x: (d[x], ids[left[x]]))
+        i = left.pop(j)
+        order.append(i)
+        legs.append(float(d[j]))
+        cur_lat, cur_lon = lat[i], lon[i]
+    return pd.DataFrame({"stop_id": ids[order].astype("int64"), "plan_id": pdf["plan_id"].iloc[0],
+                         "cluster_id": np.int32(pdf["cluster_id"].iloc[0]),
+                         "visit_no": np.arange(1, len(order) + 1, dtype="int32"), "leg_km": legs})
+
+
+def sequence_table(stops: DataFrame, clusters: DataFrame) -> DataFrame:
+    ship_package(stops.sparkSession)
+    assigned = clusters.where(F.col("cluster_id").isNotNull()).select("stop_id", "cluster_id")
+    s = (valid_stops(stops).select("stop_id", "plan_id", "latitude", "longitude")
+         .join(assigned, "stop_id").join(plan_centroids(stops), "plan_id"))
+    return s.groupBy("plan_id", "cluster_id").applyInPandas(
+        nearest_neighbour_route, "stop_id long, plan_id string, cluster_id int, visit_no int, leg_km double")
+
+
+def sequence_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sequence_table(t.delivery_stops, cluster_table(t.delivery_stops, t.fleet))
+
+
+def silhouettes(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Silhouette of each stop within its plan's clusters (haversine km), and the poor share."""
+    lat, lon = pdf["latitude"].to_numpy(float), pdf["longitude"].to_numpy(float)
+    lab = pdf["cluster_id"].to_numpy()
+    n = len(pdf)
+    _, cluster = np.unique(lab, return_inverse=True)
+    sizes = np.bincount(cluster)
+    sil = np.zeros(n)
+    if len(sizes) > 1:
+        member = np.eye(len(sizes))[cluster]
+        for start in range(0, n, SILHOUETTE_ROWS):
+            rows = np.arange(start, min(start + SILHOUETTE_ROWS, n))
+            own = cluster[rows]
+            # summed distances from these stops to every cluster
+            sums = _hav(lat[rows, None], lon[rows, None], lat[None, :], lon[None, :]) @ member
+            at = np.arange(len(rows)), own
+            a = sums[at] / np.maximum(sizes[own] - 1, 1)
+            means = sums / sizes
+            means[at] = np.inf
+            b = means.min(axis=1)
+            largest = np.maximum(a, b)
+            sil[rows] = np.where((sizes[own] > 1) & (largest > 0), (b - a) / np.where(largest > 0, largest, 1), 0.0)
     poor = float((sil < -0.5).mean()) if n else 0.0
     return pd.DataFrame({"stop_id": pdf["stop_id"].astype("int64"), "plan_id": pdf["plan_id"],
                          "silhouette": sil, "poor_share": poor})
