@@ -65,7 +65,7 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document the numbers of the lines that repeat an earlier line up to two edits."""
+    """Per document the numbers of the lines that repeat an earlier line up to two characters or a tenth of its words."""
     return line_dedup.repeated_lines(documents(spark, tables_dir, "doc_id", "text"))
 
 

@@ -1,9 +1,14 @@
 """Near-duplicate lines by a segment-partition edit join.
 
-Two lines are alike when at most ``edits`` characters must be inserted, deleted or replaced.
-A line is cut into ``edits + 1`` segments, of which one must survive so few edits whole.  Every
+Two lines are alike when at most ``edits`` characters must be inserted, deleted or replaced, or
+at most one word for every ten words of the shorter line.  Words are divided by white space; in
+scripts written without spaces every character is a word.
+
+For the limit in characters, a line is cut into ``edits + 1`` segments, of which one must survive so few edits whole.  Every
 line is indexed under its segments, and probes the segments of lines up to ``edits`` characters
-shorter at the few places where they can lie in it.  Lines that meet under a segment are
+shorter at the few places where they can lie in it.  For the limit in words, segments are runs of
+words, one more than the words that may change.  They are equally large in all lines with the
+same limit, so that one probe serves all their lengths.  Lines that meet under a segment are
 verified with a bit-parallel edit distance over the diagonals that ``edits`` allows.  Lines
 that are linked already are not compared again, and a segment with many lines is split into
 blocks that meet pairwise, so no task holds more than two of them.
@@ -15,8 +20,11 @@ stay.  A null text has no lines; of rows that share a key, each line counts as i
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os.path
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +36,12 @@ from marketlens.llm.components import components
 from marketlens.llm.tables import stored
 
 EDITS, SHORTEST = 2, 20
+WORDS_PER_EDIT = 10
+# An edited character changes at most so many words: "a漢b" has three, "axb" has one.
+WORDS_PER_CHARACTER = 3
+# Thai, Lao, Burmese and Khmer letters, kana and Chinese characters.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+WORD_SEED = 2**63
 BLOCK_LINES = 1000
 
 
@@ -65,8 +79,55 @@ def probe_keys(line: str, edits: int, shortest: int) -> set[int]:
     return keys
 
 
-def within(a: str, b: str, edits: int) -> bool:
-    """Whether the edit distance of two lines is at most ``edits``.
+def words_of(line: str) -> list[str]:
+    return (line if line.isascii() else UNSPACED.sub(r" \g<0> ", line)).split()
+
+
+def word_segment(edits: int) -> int:
+    """Words in each of the ``edits + 1`` segments of a line in which so many words may change."""
+    return WORDS_PER_EDIT * edits // (edits + 1)
+
+
+@functools.lru_cache(maxsize=1000)
+def word_places(n: int) -> tuple[set[tuple[int, int, int]], set[tuple[int, int, int]]]:
+    """Start, size and number of the word segments under which a line of n words is indexed, and of those it probes.
+
+    Some segment stays whole with i edits on its left, where i is its number, and the others on its right.
+    Segments of the largest size are probed everywhere and have no number, so a long line has no more keys than words.
+    """
+    own = n // WORDS_PER_EDIT
+    numbered = lambda edits: word_segment(edits) < WORDS_PER_EDIT - 1
+    size = word_segment(own)
+    indexed = {(i * size, size, i if numbered(own) else -1) for i in range(own + 1)} if own else set()
+    probed = set()
+    for edits in range(own, 0, -1):
+        least, most = max(0, n - WORDS_PER_EDIT * (edits + 1) + 1), min(edits, n - WORDS_PER_EDIT * edits)  # words more than the other line
+        if least > edits:
+            break
+        size = word_segment(edits)
+        if not numbered(edits):
+            if not probed:
+                probed.update((at, size, -1) for at in range(n - size + 1))
+            continue
+        for i in range(edits + 1):
+            first = max(0, i * size + max(-i, least - (edits - i)))
+            last = min(n - size, i * size + min(i, most + edits - i))
+            probed.update((at, size, i) for at in range(first, last + 1))
+    return indexed, probed
+
+
+def word_keys(words: list[str]) -> tuple[set[int], set[int]]:
+    """Keys of the word segments under which a line is indexed, and of those it probes."""
+    text, ends = " ".join(words), [0]
+    for word in words:
+        ends.append(ends[-1] + len(word) + 1)
+    key = lambda at, size, i: xxhash.xxh64_intdigest(text[ends[at]:ends[at + size] - 1], WORD_SEED + size * 64 + i) - 2**63
+    indexed, probed = word_places(len(words))
+    return {key(*place) for place in indexed}, {key(*place) for place in probed}
+
+
+def within(a: str | list[str], b: str | list[str], edits: int) -> bool:
+    """Whether the edit distance of two lines, or of two lists of words, is at most ``edits``.
 
     ``reached[e]`` has one bit per diagonal that can be reached with e edits; all diagonals are moved at once.
     """
@@ -94,12 +155,32 @@ def within(a: str, b: str, edits: int) -> bool:
     return any(r >> len(b) - len(a) + edits & 1 for r in reached)
 
 
+def same_but_few_words(a: list[str], b: list[str]) -> bool:
+    """Whether at most one word for every ten of the shorter line changes."""
+    edits = min(len(a), len(b)) // WORDS_PER_EDIT
+    if not edits or max(len(a), len(b)) - min(len(a), len(b)) > edits:
+        return False
+    if max((Counter(a) - Counter(b)).total(), (Counter(b) - Counter(a)).total()) > edits:
+        return False
+    tried = 4  # most alike lines differ by less than they may, which is faster to see
+    while tried < edits:
+        if within(a, b, tried):
+            return True
+        tried *= 4
+    return within(a, b, edits)
+
+
 def emit_keys(batches: Iterator[pa.RecordBatch], edits: int, shortest: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, ids, indexed = [], [], []
         for line in {line for text in batch.column("text").to_pylist() for line in (text or "").split("\n") if len(line) >= shortest}:
-            own = index_keys(line, edits)
-            all_keys = own | probe_keys(line, edits, shortest)
+            words = words_of(line)
+            own, probed = word_keys(words)
+            # In longer lines the limit in words allows all that the limit in characters does.
+            if len(words) < (WORDS_PER_EDIT + 1) * WORDS_PER_CHARACTER * edits:
+                own |= index_keys(line, edits)
+                probed |= probe_keys(line, edits, shortest)
+            all_keys = own | probed
             keys.extend(all_keys)
             ids.extend([line_id(line)] * len(all_keys))
             indexed.extend(key in own for key in all_keys)
@@ -127,24 +208,32 @@ def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from held.slice(1).to_batches()
 
 
-def link_lines(group: pa.Table, edits: int) -> pa.Table:
+def link_group(lines: dict[int, str], indexed: set[int], edits: int) -> Iterator[tuple[int, int]]:
     """Edges that connect the alike lines of one segment, or of two blocks of it."""
-    rows = sorted(set(zip(group["line"].to_pylist(), group["text"].to_pylist())))
-    indexed = set(group.filter(group["indexed"])["line"].to_pylist())
-    root = {line: line for line, _ in rows}
+    rows = [(line, text, words_of(text)) for line, text in sorted(lines.items())]
+    root = {line: line for line in lines}
 
     def find(line: int) -> int:
         while root[line] != line:
             root[line] = line = root[root[line]]
         return line
 
-    edges = []
-    for i, (a, text_a) in enumerate(rows):
-        for b, text_b in rows[i + 1:]:
-            if (a in indexed or b in indexed) and abs(len(text_a) - len(text_b)) <= edits and find(a) != find(b) and within(text_a, text_b, edits):
+    for i, (a, text_a, words_a) in enumerate(rows):
+        for b, text_b, words_b in rows[i + 1:]:
+            if (a in indexed or b in indexed) and find(a) != find(b) and (
+                    within(text_a, text_b, edits) or same_but_few_words(words_a, words_b)):
                 root[find(b)] = find(a)
-                edges.append((a, b))
-    return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
+                yield a, b
+
+
+def link_lines(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+    """Edges of all groups of rows sorted by segment and blocks; one group is held at a time."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    groups = (list(group) for _, group in itertools.groupby(rows, key=lambda row: row[:3]))
+    edges = (edge for group in groups for edge in link_group(
+        {row[3]: row[5] for row in group}, {row[3] for row in group if row[4]}, edits))
+    while some := list(itertools.islice(edges, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*some)], ["a", "b"])
 
 
 def alike_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
@@ -152,16 +241,24 @@ def alike_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
     keys = docs.select("text").mapInArrow(lambda b: emit_keys(b, edits, shortest), "key long, line long, indexed boolean")
     shared = stored(keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(
         shared_keys, "key long, line long, indexed boolean"), "shared_segments")
-    sizes = shared.groupBy("key").agg(F.count("*").alias("lines")).select("key", F.ceil(F.col("lines") / BLOCK_LINES).cast("int").alias("blocks"))
+    # Alike lines share many segments: of those with the same lines one is enough, and one that no line is indexed under is of no use.
+    member = F.struct("line", "indexed")
+    groups = shared.groupBy("key").agg(
+        F.count("*").alias("lines"), F.max("indexed").alias("indexed"), F.min(member).alias("first"), F.max(member).alias("last"),
+        F.sum(F.shiftrightunsigned(F.xxhash64("line", "indexed"), 32)).alias("others")).where("indexed")
+    sizes = groups.groupBy("lines", "first", "last", "others").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("lines") / BLOCK_LINES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(block, other).alias("one"), F.greatest(block, other).alias("other")))
-    placed = shared.join(sizes, "key").select("key", "line", "indexed", F.explode(pairs).alias("pair"))
+    placed = shared.join(sizes, "key").select("key", "line", "indexed", F.explode(pairs).alias("pair")).select(
+        "key", "pair.one", "pair.other", "line", "indexed")
     texts = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.char_length("text") >= shortest).select(
         (F.xxhash64("text").bitwiseXOR(F.lit(-2**63))).alias("line"), "text")
     # Copies are merged before lines meet the segments, as one line can make up much of the corpus.
     wanted = texts.groupBy("line").agg(F.min("text").alias("text")).join(shared.select("line").distinct(), "line", "left_semi")
-    edges = placed.join(wanted, "line").groupBy("key", "pair").applyInArrow(lambda g: link_lines(g, edits), "a long, b long")
+    met = placed.join(wanted, "line").select("key", "one", "other", "line", "indexed", "text")
+    edges = met.repartition("key", "one", "other").sortWithinPartitions("key", "one", "other").mapInArrow(
+        lambda b: link_lines(b, edits), "a long, b long")
     return components(edges)
 
 

@@ -62,6 +62,38 @@ def test_groups_match_all_pairs(spark, monkeypatch):
         assert (got[key].dropped, got[key].n_lines) == (expected, len(text.split("\n")) if text is not None else 0)
 
 
+def test_long_lines_with_replaced_words_are_repeats(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randrange(3, 12))) for _ in range(500)]
+    lines = []
+    for n in (12, 25, 60, 95, 300):
+        line = rng.choices(words, k=n)
+        one, many = line.copy(), line.copy()
+        one[rng.randrange(n)] = "replacement"
+        for at in rng.sample(range(n), n // 5 + 1):
+            many[at] = "different"
+        lines += [line, one, many]
+    chinese = "".join(map(chr, rng.sample(range(0x4e00, 0x9000), 40)))
+    texts = [" ".join(line) for line in lines] + [chinese, chinese[:10] + "xyz" + chinese[12:], chinese[::-1]]
+    got = ld.repeated_lines(spark.createDataFrame([(1, "\n".join(texts))], "doc_id long, text string")).first()
+    assert got.dropped == list(range(1, len(texts), 3))
+
+
+def test_word_keys_meet_for_all_lines_with_few_changed_words():
+    rng = random.Random(9)
+    for _ in range(3000):
+        a = rng.choices("abcdefghijklmnop", k=rng.randrange(10, 140))
+        b = a.copy()
+        for _ in range(rng.randrange(len(a) // 10 + 1)):
+            at = rng.randrange(len(b))
+            b[at:at + rng.choice([0, 1, 1])] = rng.choice([[], ["x"], ["y"]])
+        short, long = sorted([a, b], key=len)
+        near = distance(a, b) <= len(short) // 10
+        assert ld.same_but_few_words(a, b) == (near and len(short) >= 10)
+        if near and len(short) >= 10:
+            assert ld.word_keys(short)[0] & ld.word_keys(long)[1]
+
+
 def test_text_without_dropped_lines(spark):
     rows = spark.createDataFrame([("a\n\nb\nc", [2]), (None, []), ("a", [0])], "t string, d array<int>")
     assert [r[0] for r in rows.select(ld.without_lines("t", "d")).collect()] == ["a\n\nc", None, ""]
