@@ -7,7 +7,7 @@ is written as a table and read again, so a failed stage starts from the one befo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.llm import bpe, exact_dedup, mixing, simhash, toxicity
 from marketlens.llm.jobs import toxicity_model
@@ -36,10 +36,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers."""
+    """Token ids of every document, as little-endian unsigned 32-bit integers, and whether they decode to its text."""
     ranks = bpe.read_ranks(bpe.default_ranks_path())
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode("text", ranks).alias("token_ids"))
-    return encoded.withColumn("n_tokens", bpe.token_count("token_ids"))
+    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text", ranks).alias("token_ids"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", "lang", "source", "token_ids", bpe.token_count("token_ids").alias("n_tokens"),
+                          (bpe.decode("token_ids", ranks) == text).alias("decodes"))
 
 
 STAGES = [

@@ -20,6 +20,15 @@ def test_stages_keep_one_clean_copy(spark, odd_dir):
             unique = set(ids)
     assert set(ids) == unique and max(ids.values()) == 2
     assert docs.where("n_tokens is null or token_ids is null").count() == 0
+    assert docs.where("decodes").count() == docs.count()
+
+
+def test_ids_of_another_text_are_noticed(spark, odd_dir, monkeypatch):
+    encode = corpus_pipeline.bpe.encode
+    monkeypatch.setattr(corpus_pipeline.bpe, "encode", lambda text, ranks: encode(F.translate(text, "é", "e"), ranks))
+    docs = spark.createDataFrame([(1, "thé", "fr", "web"), (2, "tea", "en", "web"), (3, None, "en", "web")], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.decodes for r in corpus_pipeline.encode_texts(spark, docs, odd_dir).collect()}
+    assert got == {1: False, 2: True, 3: True}
 
 
 def test_good_documents_are_drawn(spark, sf_small):
