@@ -14,6 +14,7 @@ Of equally close languages the first by name wins.
 from __future__ import annotations
 
 import functools
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 DIMENSIONS = 1024
-LETTERS = 128  # letter numbers; 0 is the space between words, rarer scripts share numbers
+LETTERS = 4096  # letter numbers; 0 is the space between words
+OWN_NUMBER = ("LATIN ", "GREEK ", "CYRILLIC ")  # letters of other scripts share the numbers that are left
 SLICE_CHARACTERS, SLICE_TEXTS = 2_000_000, 512
 UNKNOWN = "und"
 
@@ -29,35 +31,38 @@ UNKNOWN = "und"
 @functools.cache
 def letter_numbers() -> np.ndarray:
     """Number of every Unicode character: 0 unless it is a letter."""
-    return np.array([1 + c % (LETTERS - 1) if chr(c).isalpha() else 0 for c in range(0x110000)], dtype=np.uint8)
+    letters = [c for c in range(0x110000) if chr(c).isalpha()]
+    own = [c for c in letters if unicodedata.name(chr(c), "").startswith(OWN_NUMBER)]
+    numbers = np.zeros(0x110000, dtype=np.uint16)
+    numbers[letters] = 1 + len(own) + np.array(letters) % (LETTERS - 1 - len(own))
+    numbers[own] = np.arange(1, len(own) + 1)
+    return numbers
 
 
 @functools.cache
-def letter_vectors() -> np.ndarray:
-    return np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.float32), (LETTERS, DIMENSIONS))
+def letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectors of all letters as the first, second and third of a run."""
+    v = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.float32), (LETTERS, DIMENSIONS))
+    return np.roll(v, 2, axis=1), np.roll(v, 1, axis=1), v
 
 
 def run_vectors(runs: np.ndarray) -> np.ndarray:
     """Bound vectors of three-letter runs, each given as one number."""
-    v = letter_vectors()
-    first, second = np.roll(v, 2, axis=1), np.roll(v, 1, axis=1)
+    first, second, v = letter_vectors()
     return first[runs // LETTERS**2] * second[runs // LETTERS % LETTERS] * v[runs % LETTERS]
 
 
 def count_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of some texts, and how often each text has each."""
     characters = np.frombuffer("".join(f" {t.lower()} " for t in texts).encode("utf-32-le", "replace"), dtype="<u4")
-    letters = letter_numbers()[characters].astype(np.int32)
+    letters = letter_numbers()[characters].astype(np.int64)
     sizes = np.array([len(t.lower()) + 2 for t in texts])
     owner = np.repeat(np.arange(len(texts)), sizes)
     runs = letters[:-2] * LETTERS**2 + letters[1:-1] * LETTERS + letters[2:]
     inside = letters[1:-1] > 0
     runs, owner = runs[inside], owner[1:-1][inside]
-    place = np.zeros(LETTERS**3, dtype=np.int64)
-    place[runs] = 1
-    distinct = np.flatnonzero(place)
-    place[distinct] = np.arange(len(distinct))
-    counts = np.bincount(owner * len(distinct) + place[runs], minlength=len(texts) * len(distinct))
+    distinct, place = np.unique(runs, return_inverse=True)
+    counts = np.bincount(owner * len(distinct) + place, minlength=len(texts) * len(distinct))
     return distinct, counts.reshape(len(texts), len(distinct)).astype(np.float32)
 
 

@@ -48,6 +48,11 @@ def test_languages_of_held_out_documents(spark, sf_small, odd_dir):
     assert len(odd) == 1000 and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_accented_greek_and_cyrillic_letters_differ_from_all_others():
+    letters = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýßœşğıłżαβγδέабвгдежзиїљ"
+    assert len(set(language_id.letter_numbers()[[ord(c) for c in letters]])) == len(letters)
+
+
 def test_texts_without_letters_are_undetermined(spark):
     docs = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "guten Tag, wie geht es"), (4, "ß" * 100_000)], "doc_id long, text string")
     learnt = language_id.learn_languages(spark.createDataFrame(
