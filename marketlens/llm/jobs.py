@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm import bpe, exact_dedup, language_id, language_model, line_dedup, mixing, order_minhash, quality, simhash, toxicity
+from marketlens.llm import bpe, exact_dedup, language_id, language_model, line_dedup, mixing, order_minhash, quality, repeated_spans, simhash, toxicity
 from marketlens.llm.tables import documents, fold
 from marketlens.sources.tables import read_table
 
@@ -75,3 +75,10 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     share = labels.agg(F.avg("quality")).first()[0]
     good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality.GOOD_TEXTS)
     return quality.resample(documents(spark, tables_dir, "doc_id", "text"), good, 1.0 if share is None else share)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and digest of what stays of every document once passages of earlier documents are removed."""
+    left = repeated_spans.remove_repeats(documents(spark, tables_dir, "doc_id", "text"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
