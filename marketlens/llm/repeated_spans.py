@@ -29,8 +29,10 @@ from marketlens.session import ship_package
 WINDOW, GRAM = 50, 20
 #: Strings in one stretch at most, so that a stretch has a bounded length.
 STRINGS = WINDOW - GRAM + 1
-#: Bytes of text hashed at a time, and stretches in one index.
-SLICE, INDEXED = 1 << 19, 20_000
+#: Bytes of text hashed at a time.
+SLICE = 1 << 19
+#: Stretches in one index, unless a single name has more, and the most that a name can have there.
+PORTION, INDEXED = 2_000, 50_000
 LAST_DOCUMENT = 2**63 - 1
 
 MULTIPLIER, MIX = 0x9E3779B97F4A7C15, np.uint64(0xFF51AFD7ED558CCD)
@@ -50,12 +52,14 @@ def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A well mixed hash of the ``width`` bytes that start at each place, from hashes of half the width."""
     total, done, power = None, 0, 1
     part = data.astype(np.uint64) + np.uint64(1)
-    while power <= width:
+    while True:
         if width & power:
             shifted = part[done:]
             total = shifted if total is None else (
                 total[:len(shifted)] * np.uint64(pow(MULTIPLIER, power, 2**64)) + shifted[:len(total)])
             done += power
+        if 2 * power > width:
+            break
         part = part[:-power] * np.uint64(pow(MULTIPLIER, power, 2**64)) + part[power:]
         power *= 2
     total = total[:len(data) - width + 1] * MIX
@@ -76,19 +80,26 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
     first = 0
     while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE, side="right")) - 1)
-        begin, ends = offsets[first], offsets[first + 1:last + 1]
-        piece = data[begin:ends[-1]]
-        if len(piece) >= WINDOW:
-            names = sliding_minimum(gram_hashes(piece, GRAM), STRINGS)
-            text = np.repeat(np.arange(first, last), np.diff(offsets[first:last + 1]))[:len(names)]
-            places = np.flatnonzero(np.arange(begin, begin + len(names)) + WINDOW <= offsets[text + 1])
-            if len(places):
-                names, text = names[places], text[places]
-                new = np.r_[True, (names[1:] != names[:-1]) | (text[1:] != text[:-1])]
-                heads = np.flatnonzero(new)
-                within = np.arange(len(names)) - np.repeat(heads, np.diff(np.r_[heads, len(names)]))
-                heads = np.flatnonzero(within % STRINGS == 0)
-                yield text[heads], places[heads] + begin, np.diff(np.r_[heads, len(names)]), names[heads].view(np.int64)
+        bounds = offsets[first:last + 1] - offsets[first]
+        if bounds[-1] >= WINDOW:
+            names = sliding_minimum(gram_hashes(data[offsets[first]:offsets[last]], GRAM), STRINGS)
+            new = np.r_[True, names[1:] != names[:-1], True]
+            after = np.maximum(bounds[1:] - WINDOW + 1, bounds[:-1])  # past the last string of each text
+            new[bounds[bounds < len(names)]] = new[after[after < len(names)]] = True
+            heads = np.flatnonzero(new)
+            strings = np.diff(heads)
+            parts = -(-strings // STRINGS)
+            if parts.max() > 1:
+                part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                heads = np.repeat(heads[:-1], parts) + part * STRINGS
+                strings = np.minimum(np.repeat(strings, parts) - part * STRINGS, STRINGS)
+            else:
+                heads = heads[:-1]
+            text = np.searchsorted(bounds, heads, side="right") - 1
+            whole = heads < after[text]
+            text, heads, strings = text[whole], heads[whole], strings[whole]
+            if len(text):
+                yield text + first, heads + offsets[first], strings, names[heads].view(np.int64)
         first = last
 
 
@@ -222,12 +233,17 @@ def spans(rows: pa.RecordBatch, found: np.ndarray) -> pa.RecordBatch:
 
 
 def search(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Spans of stretches that come with all others of their names, in portions of whole names."""
+    """Spans of stretches that come with all others of their names, in portions of whole names.
+
+    A name with a single stretch left has no earlier one to match.
+    """
     names = rows["name"].to_numpy()
-    bounds = np.r_[0, np.flatnonzero(names[1:] != names[:-1]) + 1, len(names)]
+    alone = np.r_[True, names[1:] != names[:-1]] & np.r_[names[1:] != names[:-1], True]
+    rows, names = rows.filter(pa.array(~alone)), names[~alone]
+    bounds = np.unique(np.r_[0, np.flatnonzero(names[1:] != names[:-1]) + 1, len(names)])
     first = 0
     while first < len(bounds) - 1:
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + INDEXED, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + PORTION, side="right")) - 1)
         size = bounds[last] - bounds[first]
         portion = rows.slice(bounds[first], size).combine_chunks().to_batches()[0]
         method = indexed_repeats if size <= INDEXED else hashed_repeats
@@ -257,16 +273,15 @@ def repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = pc.binary_length(texts).to_numpy()[copies]
         yield pa.RecordBatch.from_arrays([pa.array(docs[copies]), pa.array(columns["digest"].to_numpy()[copies]),
                                           pa.array(start), pa.array(start + length)], ["doc", "digest", "begin", "end"])
-        held.append(columns.filter(pa.array(fresh)))
+        if fresh.any():
+            held.append(columns.filter(pa.array(fresh)))
         previous = columns.slice(int(head[-1]), 1).combine_chunks().to_batches()[0]
-        if sum(map(len, held)) >= INDEXED:
+        if sum(map(len, held)) >= PORTION and held[0]["name"][0].as_py() != names[-1]:
             rows = pa.concat_tables(held)
             whole = int(np.searchsorted(rows["name"].to_numpy(), names[-1]))
-            if whole:
-                yield from search(rows.slice(0, whole))
-                rows = rows.slice(whole).combine_chunks()
-            held = [rows]
-    if held and sum(map(len, held)):
+            yield from search(rows.slice(0, whole))
+            held = [rows.slice(whole).combine_chunks()] if whole < len(rows) else []
+    if held:
         yield from search(pa.concat_tables(held))
 
 
