@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm import bpe, exact_dedup, language_id, language_model, line_dedup, mixing, order_minhash, quality, repeated_spans, simhash, toxicity
+from marketlens.llm import bpe, exact_dedup, language_id, language_model, line_dedup, mixing, order_minhash, quality, repeated_spans, simhash, toxicity, whitening
 from marketlens.llm.tables import documents, fold
 from marketlens.sources.tables import read_table
 
@@ -82,3 +82,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     left = repeated_spans.remove_repeats(documents(spark, tables_dir, "doc_id", "text"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per usable embedding and component, with the exact squared deviation and the whitened value."""
+    white = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    each = white.select("*", F.posexplode("whitened").alias("place", "value"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                       F.get("explained", "place").alias("explained"), "identity_error")

@@ -3,8 +3,9 @@
 Every string of ``WINDOW`` bytes is named by the smallest hash among its ``GRAM``-byte
 pieces.  Equal strings have equal names, and a stretch of neighbouring strings mostly
 shares one, so a document is a short list of names.  Only stretches whose name occurs
-in a second document can hold a repeat.  They are dealt to tasks by name; a task
-merges equal stretches and indexes the rest: a Burrows-Wheeler transform held as
+in a second document can hold a repeat.  Copies of a whole earlier text need no search.
+The other stretches are dealt to tasks by name; a task
+merges equal ones and indexes the rest: a Burrows-Wheeler transform held as
 runs, with the first document of every group of rows that share ``WINDOW`` bytes.
 Each stretch is then streamed backwards through the index, which gives its matching
 statistics, that is whether an earlier document holds the string at each place.
@@ -325,10 +326,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = (named.select("name", "doc", F.min("doc").over(holders).alias("first"), F.max("doc").over(holders).alias("last"))
               .where("first < last").groupBy("doc").agg(F.collect_set("name").alias("names")))
     digest = F.hash("text").alias("digest")
-    suspects = texts.join(shared, "doc").select("doc", "text", "names", digest).mapInArrow(
-        stretch_rows, "name long, bytes binary, doc long, digest int, start long")
+    sized = texts.select("doc", digest, F.octet_length("text").cast("long").alias("end"), F.md5("text").alias("content"))
+    copies = (sized.join(sized.groupBy("content").agg(F.min("doc").alias("first")), "content")
+              .where((F.col("doc") > F.col("first")) & (F.col("end") >= WINDOW)).select("doc", "digest", F.lit(0).cast("long").alias("begin"), "end"))
+    copied = copies.groupBy("doc").agg(F.collect_set("digest").alias("copied"))
+    suspects = (texts.join(shared, "doc").join(copied, "doc", "left").where(~F.coalesce(F.array_contains("copied", F.hash("text")), F.lit(False)))
+                .select("doc", "text", "names", digest)
+                .mapInArrow(stretch_rows, "name long, bytes binary, doc long, digest int, start long"))
     found = suspects.repartition("name").sortWithinPartitions("name", "bytes", "doc").mapInArrow(
-        repeat_rows, "doc long, digest int, begin long, end long")
+        repeat_rows, "doc long, digest int, begin long, end long").union(copies)
     marks = found.groupBy("doc").agg(F.collect_list(F.struct("digest", "begin", "end")).alias("marks"))
     cut = texts.join(marks, "doc", "left").select("doc", "text", "marks", digest).mapInArrow(
         cut_rows, "doc long, kept binary, n_bytes long, removed array<struct<begin: long, end: long>>")
