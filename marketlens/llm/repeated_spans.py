@@ -3,12 +3,12 @@
 Every string of ``WINDOW`` bytes is named by the smallest hash among its ``GRAM``-byte
 pieces.  Equal strings have equal names, and a stretch of neighbouring strings mostly
 shares one, so a document is a short list of names.  Only stretches whose name occurs
-in a second document can hold a repeat.  Copies of a whole earlier text need no search.
-The other stretches are dealt to tasks by name; a task
-merges equal ones and indexes the rest: a Burrows-Wheeler transform held as
-runs, with the first document of every group of rows that share ``WINDOW`` bytes.
-Each stretch is then streamed backwards through the index, which gives its matching
-statistics, that is whether an earlier document holds the string at each place.
+in a second document can hold a repeat, and copies of a whole earlier text need no
+search.  The other stretches are dealt to tasks by name.  A task merges equal ones and
+indexes the rest: a Burrows-Wheeler transform held as runs, with the first document of
+every group of rows that share ``WINDOW`` bytes.  Each stretch is then streamed backwards
+through the index, which gives its matching statistics, that is whether an earlier
+document holds the string at each place.
 
 Documents are ordered by ``doc_id``, a null one last.  Rows of one ``doc_id`` never
 count as repeats of each other, so identical rows get identical results.  Null and
@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from marketlens.session import ship_package
 
 WINDOW, GRAM = 50, 20
+#: Names keep 48 bits, which compress better; a document's list of shared names keeps 31 of them.
+NAME_BITS = np.uint64(2**48 - 1)
 #: Strings in one stretch at most, so that a stretch has a bounded length.
 STRINGS = WINDOW - GRAM + 1
 #: Bytes of text hashed at a time.
@@ -100,7 +102,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
             whole = heads < after[text]
             text, heads, strings = text[whole], heads[whole], strings[whole]
             if len(text):
-                yield text + first, heads + offsets[first], strings, names[heads].view(np.int64)
+                yield text + first, heads + offsets[first], strings, (names[heads] & NAME_BITS).view(np.int64)
         first = last
 
 
@@ -129,7 +131,7 @@ def stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.r_[0, np.cumsum(pc.list_value_length(shared).to_numpy())]
         for text, starts, strings, names in stretches(data, offsets):
             among = wanted[bounds[text[0]]:bounds[text[-1] + 1]]
-            keep = np.isin(names, among)
+            keep = np.isin((names & 2**31 - 1).astype(np.int32), among)
             text, starts, strings, names = text[keep], starts[keep], strings[keep], names[keep]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names), gather(data, starts, strings + WINDOW - 1), pa.array(docs[text]), pa.array(digests[text]),
@@ -321,18 +323,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_DOCUMENT)).alias("doc"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    named = texts.mapInArrow(name_rows, "name long, doc long")
-    holders = Window.partitionBy("name")
-    shared = (named.select("name", "doc", F.min("doc").over(holders).alias("first"), F.max("doc").over(holders).alias("last"))
-              .where("first < last").groupBy("doc").agg(F.collect_set("name").alias("names")))
     digest = F.hash("text").alias("digest")
     sized = texts.select("doc", digest, F.octet_length("text").cast("long").alias("end"), F.md5("text").alias("content"))
     copies = (sized.join(sized.groupBy("content").agg(F.min("doc").alias("first")), "content")
               .where((F.col("doc") > F.col("first")) & (F.col("end") >= WINDOW)).select("doc", "digest", F.lit(0).cast("long").alias("begin"), "end"))
     copied = copies.groupBy("doc").agg(F.collect_set("digest").alias("copied"))
-    suspects = (texts.join(shared, "doc").join(copied, "doc", "left").where(~F.coalesce(F.array_contains("copied", F.hash("text")), F.lit(False)))
-                .select("doc", "text", "names", digest)
-                .mapInArrow(stretch_rows, "name long, bytes binary, doc long, digest int, start long"))
+    fresh = (texts.join(copied, "doc", "left").where(~F.coalesce(F.array_contains("copied", F.hash("text")), F.lit(False)))
+             .select("doc", "text"))
+    holders = Window.partitionBy("name")
+    shared = (fresh.mapInArrow(name_rows, "name long, doc long")
+              .select("name", "doc", F.min("doc").over(holders).alias("first"), F.max("doc").over(holders).alias("last"))
+              .where("first < last").groupBy("doc").agg(F.collect_set(F.expr("cast(name & 2147483647 as int)")).alias("names")))
+    suspects = fresh.join(shared, "doc").select("doc", "text", "names", digest).mapInArrow(
+        stretch_rows, "name long, bytes binary, doc long, digest int, start long")
     found = suspects.repartition("name").sortWithinPartitions("name", "bytes", "doc").mapInArrow(
         repeat_rows, "doc long, digest int, begin long, end long").union(copies)
     marks = found.groupBy("doc").agg(F.collect_list(F.struct("digest", "begin", "end")).alias("marks"))
