@@ -48,7 +48,9 @@ def best_k(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
 
 
-def _cell_top_k(k: int, metric: str, exclude_self: bool, q_step: int, c_step: int):
+def cell_top_k(k: int, metric: str, exclude_self: bool, q_step: int = QUERY_STEP, c_step: int = CORPUS_STEP):
+    """Function of (queries, corpus) frames that gives the best ``k`` corpus rows of each query."""
+
     def run(queries: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
         q_ids_all = queries["_id"].to_numpy(dtype=np.int64)
         q_all = _stack(queries["_vec"])
@@ -90,6 +92,6 @@ def nearest(corpus: DataFrame, queries: DataFrame, k: int, metric: str = "cosine
     qs = queries.select("_id", F.col("_vec").cast("array<double>").alias("_vec")).where(F.col("_vec").isNotNull())
     corpus = corpus.select("_id", F.col("_vec").cast("array<double>").alias("_vec")).where(F.col("_vec").isNotNull())
     partial = block_cogroup(qs, corpus, "_id", "_id", block_rows[0], block_rows[1],
-                            _cell_top_k(k, metric, exclude_self, *steps), "query_id long, neighbour_id long, score double")
+                            cell_top_k(k, metric, exclude_self, *steps), "query_id long, neighbour_id long, score double")
     top = top_k_per_group(partial, ["query_id"], [F.col("score").desc(), F.col("neighbour_id").asc()], k)
     return top.select("query_id", F.col("rank").cast("int"), "neighbour_id", "score")

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import fiscal_year, month_index, month_key
+from marketlens.operators.local_outliers import local_outlier_factors
 from marketlens.operators.quantiles import column_quantiles, grouped_quantiles
 from marketlens.operators.relational import cumulative_by_value, first_match
 from marketlens.plans.common import bounded_broadcast, product_divisions
 from marketlens.plans.orders import sales_lines
+from marketlens.sources.files import kept
 from marketlens.sources.tables import Tables
 
 AS_OF = dt.date(2025, 1, 1)
@@ -141,6 +143,20 @@ def rfmd_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfmd(sales_lines(spark, tables_dir))
 
 
+def customer_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who buy unlike those most similar to them: a local outlier factor over the four metrics.
+
+    The highest quarter of the scores counts as outliers.
+    """
+    metrics = kept(rfmd_metrics(spark, tables_dir), "customer_metrics")
+    names = ["recency", "frequency", "monetary", "duration"]
+    spread = metrics.agg(*(F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("deviation")).alias(c) for c in names)).first()
+    scaled = [((F.col(c) - spread[c]["mean"]) / spread[c]["deviation"] if spread[c]["deviation"] else F.lit(0.0)).cast("double") for c in names]
+    scores = kept(local_outlier_factors(metrics.select(F.col("customer_id").alias("id"), F.array(*scaled).alias("point"))), "outlier_scores")
+    limit = column_quantiles(scores, ["score"], [0.75])["score"][0]
+    return scores.select(F.col("id").alias("customer_id"), "score", (F.col("score") > F.lit(limit)).alias("is_outlier"))
+
+
 def quartile_score(col: str, qs: list, reverse: bool = False):
     """1..4 by ``<=`` against the three quartiles; reversed for recency."""
     q1, q2, q3 = qs

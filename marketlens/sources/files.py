@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketlens.session import fresh_dir
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (),
                 max_records_per_file: int | None = None, dynamic_partitions: bool = False,
@@ -31,6 +33,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.save(path)
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to a new folder of the shared work folder and read it from there.
+
+    What builds on it neither computes it again nor loses it with an executor.
+    """
+    path = fresh_dir(df.sparkSession, "tables", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None,
                  fmt: str = "parquet") -> DataFrame:
     reader = spark.read.format(fmt)
