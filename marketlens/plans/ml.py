@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -14,18 +15,19 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvalu
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.distributions import normal_two_sided_p_values
+from marketlens.operators.factorisation import multiply, transformed, truncated_svd
 from marketlens.operators.neighbours import nearest
 from marketlens.operators.relational import cumulative_by_value, global_position
 from marketlens.plans.customers import rfmd
 from marketlens.plans.orders import SALE_COLUMNS, distinct_orders, order_lines, sales_lines, valid_sale_lines
 from marketlens.session import job_dir, path_tag
+from marketlens.sources.files import kept
 from marketlens.sources.tables import Tables
 
 CUTOFF = dt.datetime(2024, 10, 1)
@@ -312,18 +314,22 @@ def popular_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_table(lines: DataFrame, rank: int = 10, min_corr: float = 0.9, k: int = 10) -> DataFrame:
     """Items most correlated with each item in a low-rank factorisation of item-by-customer units.
 
-    The factorisation is ALS on the long (customer, item, units) table, never a
-    dense matrix.  Pearson correlation of two factor vectors is the cosine of the
-    centred vectors, so the exact blocked neighbour search does the pairing.
+    Two items correlate if their rows of the low-rank matrix do, over all customers.  With
+    the mean customer taken out of the factors, that correlation is their cosine, so the
+    exact blocked neighbour search does the pairing.
     """
-    ratings = lines.groupBy("customer_id", "product_line_id").agg(F.sum("quantity").cast("float").alias("units"))
-    als = ALS(rank=rank, maxIter=10, regParam=0.05, userCol="customer_id", itemCol="product_line_id",
-              ratingCol="units", implicitPrefs=True, seed=7, coldStartStrategy="drop")
-    model = als.fit(ratings)
-    f = model.itemFactors
-    centred = f.select(F.col("id").cast("long").alias("_id"), F.col("features").alias("_f")) \
-        .withColumn("_m", F.aggregate("_f", F.lit(0.0), lambda a, x: a + x) / F.size("_f")) \
-        .select("_id", F.transform("_f", lambda x: x - F.col("_m")).alias("_vec"))
+    units = kept(lines.where("customer_id is not null and product_line_id is not null").groupBy(
+        F.col("product_line_id").alias("row"), F.col("customer_id").alias("column")).agg(F.sum("quantity").alias("value")), "units_bought")
+    vectors, values = truncated_svd(units, rank)
+    vectors, values = kept(vectors, "item_factors"), np.array(values + [0.0] * (rank - len(values)))
+    mean = multiply(units, vectors, "row", "column", rank).agg(
+        F.count(F.lit(1)).alias("customers"), *(F.sum(F.col("vector")[i]).alias(f"s{i}") for i in range(rank))).first()
+    customers = max(mean["customers"], 1)
+    shared = np.array([(mean[f"s{i}"] or 0.0) / v if v else 0.0 for i, v in enumerate(values)]) / np.sqrt(customers)
+    squares, turn = np.linalg.eigh(np.eye(rank) - np.outer(shared, shared))
+    centred = transformed(vectors, "vector", values[:, None] * turn * np.sqrt(np.maximum(squares, 0))).toDF("_id", "_vec")
+    # an item outside the low-rank picture has only rounding errors for factors
+    centred = centred.where(F.aggregate("_vec", F.lit(0.0), lambda a, x: a + x * x) > (1e-6 * float(values[0])) ** 2)
     nb = nearest(centred, centred, k + 1, "cosine", exclude_self=True)
     return nb.where(F.col("score") >= min_corr).where(F.col("rank") <= k).select(
         F.col("query_id").alias("product_line_id"), "rank", F.col("neighbour_id").alias("related_id"),
