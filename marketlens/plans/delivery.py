@@ -251,140 +251,6 @@ def rebalance(pdf: pd.DataFrame, tolerance: float = 1.1) -> pd.DataFrame:
             loads[heavy] -= weight
             loads[light] += weight
             new[i] = light
-    return pd.DataFrame({"stop_id": pdf["stop_id"].astype("int64"), "plan_id": pdf["plan_id"],
-                         "cluster_id": pd.array(cluster, dtype="Int32"), "vehicle_id": pd.Series(vehicle, dtype="object")})
-
-
-def _vehicles(fleet_pdf: pd.DataFrame) -> list:
-    """Vehicles of one depot, largest first: (id, max weight, max stops)."""
-    v = [(r.vehicle_id, float(r.max_weight_kg), int(r.max_stops)) for r in fleet_pdf.itertuples(index=False)]
-    return sorted(v, key=lambda x: (-x[1], -x[2], x[0]))
-
-
-def _cluster_plan(stops_pdf: pd.DataFrame, fleet_pdf: pd.DataFrame) -> pd.DataFrame:
-    if stops_pdf.empty:
-        return pd.DataFrame(columns=["stop_id", "plan_id", "cluster_id", "vehicle_id"])
-    return assign_clusters(stops_pdf, _vehicles(fleet_pdf))
-
-
-def cluster_table(stops: DataFrame, fleet: DataFrame) -> DataFrame:
-    """Capacity-bounded clusters per plan.
-
-    Each plan's stops meet the active vehicles of its depot in one cogroup: the
-    fleet is paired with the plans of its depot by a join, so no table passes
-    through the driver and each task holds one plan and one depot's vehicles.
-    """
-    ship_package(stops.sparkSession)
-    v = valid_stops(stops).select("stop_id", "plan_id", "depot", "latitude", "longitude", "weight_kg")
-    plans = v.select(F.col("plan_id").alias("_plan"), F.col("depot").alias("_depot")).distinct()
-    vehicles = (fleet.where(F.col("active") & F.col("max_weight_kg").isNotNull() & F.col("max_stops").isNotNull())
-                .join(plans, F.col("depot") == F.col("_depot"))
-                .select(F.col("_plan").alias("plan_id"), "vehicle_id", "max_weight_kg", "max_stops"))
-    return v.groupBy("plan_id").cogroup(vehicles.groupBy("plan_id")).applyInPandas(
-        _cluster_plan, "stop_id long, plan_id string, cluster_id int, vehicle_id string")
-
-
-def cluster_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return cluster_table(t.delivery_stops, t.fleet)
-
-
-def nearest_neighbour_route(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Visit order from the plan centroid: always the nearest unvisited stop (ties: smaller id)."""
-    pdf = pdf.sort_values("stop_id").reset_index(drop=True)
-    lat, lon = pdf["latitude"].to_numpy(float), pdf["longitude"].to_numpy(float)
-    ids = pdf["stop_id"].to_numpy()
-    cur_lat, cur_lon = float(pdf["c_lat"].iloc[0]), float(pdf["c_lon"].iloc[0])
-    left = list(range(len(pdf)))
-    order, legs = [], []
-    while left:
-        d = _hav(cur_lat, cur_lon, lat[left], lon[left])
-        j = min(range(len(left)), key=lambda x: (d[x], ids[left[x]]))
-        i = left.pop(j)
-        order.append(i)
-        legs.append(float(d[j]))
-        cur_lat, cur_lon = lat[i], lon[i]
-    return pd.DataFrame({"stop_id": ids[order].astype("int64"), "plan_id": pdf["plan_id"].iloc[0],
-                         "cluster_id": np.int32(pdf["cluster_id"].iloc[0]),
-                         "visit_no": np.arange(1, len(order) + 1, dtype="int32"), "leg_km": legs})
-
-
-def sequence_table(stops: DataFrame, clusters: DataFrame) -> DataFrame:
-    ship_package(stops.sparkSession)
-    assigned = clusters.where(F.col("cluster_id").isNotNull()).select("stop_id", "cluster_id")
-    s = (valid_stops(stops).select("stop_id", "plan_id", "latitude", "longitude")
-         .join(assigned, "stop_id").join(plan_centroids(stops), "plan_id"))
-    return s.groupBy("plan_id", "cluster_id").applyInPandas(
-        nearest_neighbour_route, "stop_id long, plan_id string, cluster_id int, visit_no int, leg_km double")
-
-
-def sequence_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return sequence_table(t.delivery_stops, cluster_table(t.delivery_stops, t.fleet))
-
-
-def silhouettes(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Silhouette of each stop within its plan's clusters (haversine km), and the poor share."""
-    lat, lon = pdf["latitude"].to_numpy(float), pdf["longitude"].to_numpy(float)
-    lab = pdf["cluster_id"].to_numpy()
-    n = len(pdf)
-    _, cluster = np.unique(lab, return_inverse=True)
-    sizes = np.bincount(cluster)
-    sil = np.zeros(n)
-    if len(sizes) > 1:
-        member = np.eye(len(sizes))[cluster]
-        for start in range(0, n, SILHOUETTE_ROWS):
-            rows = np.arange(start, min(start + SILHOUETTE_ROWS, n))
-            own = cluster[rows]
-            # summed distances from these stops to every cluster
-            sums = _hav(lat[rows, None], lon[rows, None], lat[None, :], lon[None, :]) @ member
-            at = np.arange(len(rows)), own
-            a = sums[at] / np.maximum(sizes[own] - 1, 1)
-            means = sums / sizes
-            means[at] = np.inf
-            b = means.min(axis=1)
-            largest = np.maximum(a, b)
-            sil[rows] = np.where((sizes[own] > 1) & (largest > 0), (b - a) / np.where(largest > 0, largest, 1), 0.0)
-    poor = float((sil < -0.5).mean()) if n else 0.0
-    return pd.DataFrame({"stop_id": pdf["stop_id"].astype("int64"), "plan_id": pdf["plan_id"],
-                         "silhouette": sil, "poor_share": poor})
-
-
-def quality_table(stops: DataFrame, clusters: DataFrame) -> DataFrame:
-    ship_package(stops.sparkSession)
-    s = (valid_stops(stops).select("stop_id", "latitude", "longitude")
-         .join(clusters.where(F.col("cluster_id").isNotNull()), "stop_id"))
-    return s.groupBy("plan_id").applyInPandas(silhouettes, "stop_id long, plan_id string, silhouette double, poor_share double")
-
-
-def cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return quality_table(t.delivery_stops, cluster_table(t.delivery_stops, t.fleet))
-
-
-def rebalance(pdf: pd.DataFrame, tolerance: float = 1.1) -> pd.DataFrame:
-    """Move the lightest stops of overloaded clusters to the least loaded cluster.
-
-    Overloaded means above ``tolerance`` times the plan's mean cluster weight.  A
-    move happens only when it lowers the larger of the two loads, so it ends.
-    """
-    pdf = pdf.sort_values("stop_id").reset_index(drop=True)
-    new = pdf["cluster_id"].to_numpy().copy()
-    w = pdf["weight_kg"].to_numpy(float)
-    ids = sorted(set(new.tolist()))
-    if len(ids) > 1:
-        target = w.sum() / len(ids) * tolerance
-        for _ in range(len(pdf)):
-            loads = {c: w[new == c].sum() for c in ids}
-            heavy = max(ids, key=lambda c: (loads[c], -c))
-            light = min(ids, key=lambda c: (loads[c], c))
-            if loads[heavy] <= target or heavy == light:
-                break
-            members = [i for i in range(len(pdf)) if new[i] == heavy]
-            i = min(members, key=lambda x: (w[x], pdf["stop_id"].iloc[x]))
-            if max(loads[heavy] - w[i], loads[light] + w[i]) >= loads[heavy]:
-                break
-            new[i] = light
     return pd.DataFrame({"stop_id": pdf["stop_id"].astype("int64"), "plan_id": pdf["plan_id"],
                          "cluster_id": pdf["cluster_id"].astype("int32"), "new_cluster_id": new.astype("int32"),
                          "weight_kg": w, "moved": new != pdf["cluster_id"].to_numpy()})
@@ -429,21 +295,19 @@ def geocode_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def productivity_table(stops: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Daily trips and orders per vehicle against its depot's mean, with the share of the
-    depot's orders it carried."""
-    s = clusters.where(F.col("vehicle_id").isNotNull()).join(
-        stops.select("stop_id", "depot", "delivery_date"), "stop_id")
+    """Trips and orders of every vehicle and day, beside the mean of its depot's vehicles that day.
+
+    ``relative_to_depot`` is its orders over that mean, ``order_share`` its share of the
+    depot's orders of the day.
+    """
+    s = clusters.where(F.col("vehicle_id").isNotNull()).join(stops.select("stop_id", "depot", "delivery_date"), "stop_id")
     daily = s.groupBy("vehicle_id", "depot", "delivery_date").agg(
         F.count_distinct("plan_id", "cluster_id").alias("trips"), F.count(F.lit(1)).alias("orders"))
-    per = daily.groupBy("vehicle_id", "depot").agg(
-        F.count(F.lit(1)).alias("days_worked"), F.avg("trips").alias("trips_per_day"),
-        F.avg("orders").alias("orders_per_day"), F.sum("orders").alias("_orders"))
-    depot = per.groupBy("depot").agg(F.avg("orders_per_day").alias("depot_orders_per_day"),
-                                     F.sum("_orders").alias("_depot_orders"))
-    return per.join(depot, "depot").select(
-        "vehicle_id", "depot", "days_worked", "trips_per_day", "orders_per_day", "depot_orders_per_day",
-        (F.col("orders_per_day") / F.col("depot_orders_per_day")).alias("relative_to_depot"),
-        (F.col("_orders") / F.col("_depot_orders")).alias("order_share"))
+    depot = daily.groupBy("depot", "delivery_date").agg(
+        F.avg("trips").alias("depot_trips"), F.avg("orders").alias("depot_orders"), F.sum("orders").alias("_all"))
+    return daily.join(depot, ["depot", "delivery_date"]).select(
+        "vehicle_id", "depot", "delivery_date", "trips", "orders", "depot_trips", "depot_orders",
+        (F.col("orders") / F.col("depot_orders")).alias("relative_to_depot"), (F.col("orders") / F.col("_all")).alias("order_share"))
 
 
 def driver_productivity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -558,6 +422,7 @@ def assign_vehicles(loads: DataFrame, fleet: DataFrame) -> DataFrame:
 
 def _insert(new: pd.DataFrame, clusters: pd.DataFrame) -> pd.DataFrame:
     room = (clusters["capacity_kg"] - clusters["load_kg"]).to_numpy(dtype=float)
+    places = clusters["free_stops"].to_numpy(dtype=float)
     clat, clon = clusters["c_lat"].to_numpy(), clusters["c_lon"].to_numpy()
     cid = clusters["cluster_id"].to_numpy()
     out = []
@@ -566,13 +431,14 @@ def _insert(new: pd.DataFrame, clusters: pd.DataFrame) -> pd.DataFrame:
             out.append((r.stop_id, r.plan_id, None, None))
             continue
         d = _hav(r.latitude, r.longitude, clat, clon)
-        ok = room >= r.weight_kg
+        ok = (room >= r.weight_kg) & (places >= 1)
         if not ok.any():
             out.append((r.stop_id, r.plan_id, None, None))
             continue
         cand = np.where(ok)[0]
         i = cand[np.lexsort((cid[cand], d[cand]))[0]]
         room[i] -= r.weight_kg
+        places[i] -= 1
         out.append((r.stop_id, r.plan_id, int(cid[i]), float(d[i])))
     return pd.DataFrame(out, columns=["stop_id", "plan_id", "cluster_id", "km"])
 
@@ -580,13 +446,14 @@ def _insert(new: pd.DataFrame, clusters: pd.DataFrame) -> pd.DataFrame:
 def insert_stops(new: DataFrame, clusters: DataFrame) -> DataFrame:
     """Add new stops (``stop_id, plan_id, latitude, longitude, weight_kg``), in stop order,
     to the nearest cluster centre (``plan_id, cluster_id, c_lat, c_lon, load_kg,
-    capacity_kg``) that still has room; a stop no cluster can take stays unassigned
-    (NULL).  Room used by one new stop is seen by the next, so each plan is one cogroup."""
+    capacity_kg`` and, where the number of stops is limited, ``free_stops``) that still has
+    room; a stop no cluster can take stays unassigned (NULL).  Room used by one new stop is seen by the next, so each plan is one cogroup."""
     ship_package(new.sparkSession)
     n = new.select("stop_id", "plan_id", F.col("latitude").cast("double"), F.col("longitude").cast("double"),
                    F.coalesce(F.col("weight_kg"), F.lit(0.0)).cast("double").alias("weight_kg"))
     c = clusters.select("plan_id", "cluster_id", "c_lat", "c_lon", F.col("load_kg").cast("double"),
-                        F.col("capacity_kg").cast("double"))
+                        F.col("capacity_kg").cast("double"),
+                        (F.col("free_stops") if "free_stops" in clusters.columns else F.lit(float("inf"))).cast("double").alias("free_stops"))
     return n.groupBy("plan_id").cogroup(c.groupBy("plan_id")).applyInPandas(
         _insert, "stop_id long, plan_id string, cluster_id int, km double")
 

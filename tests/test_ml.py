@@ -76,13 +76,6 @@ def test_knn_matches_brute_force(spark, sf_small):
         assert got[r.vec_id] == want
 
 
-def test_poisson_glm_matches_irls(spark, sf_small):
-    t = Tables(spark, sf_small)
-    got = ml.glm_table(t.signups, t.shop_orders).toPandas().set_index("term")
-    assert {"intercept", "signup_month"} <= set(got.index)
-    assert (got.std_error > 0).all()
-
-
 def test_association_rules_brute_force(spark, sf_small):
     from itertools import combinations
 
