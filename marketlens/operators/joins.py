@@ -1,9 +1,8 @@
 """Join operators: star joins, keep-unmatched enrichment, semi and anti joins,
 typed lookup decoding, nearest time-mark joins and previous-day self-joins.
 
-Dimension-like sides are broadcast only after a row-count check
-(``bounded_broadcast``); any other side is left to a shuffle join, where
-adaptive execution splits skewed keys.  NULL keys never match, as in SQL
+Spark picks each join's way by the measured size of its sides: small ones are
+broadcast, others shuffled, where adaptive execution splits skewed keys.  NULL keys never match, as in SQL
 ``NOT EXISTS``.
 """
 
@@ -14,27 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.plans.common import bounded_broadcast
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]], how: str = "inner",
-              broadcast_dims: bool = True) -> DataFrame:
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]], how: str = "inner") -> DataFrame:
     """Chain of equi-joins of ``fact`` to each ``(dimension, keys)``; keys may be composite."""
     out = fact
     for dim, keys in dims:
-        side = bounded_broadcast(dim) if broadcast_dims else dim
-        out = out.join(side, _keys(keys), how)
+        out = out.join(dim, _keys(keys), how)
     return out
 
 
-def enrich_left(df: DataFrame, other: DataFrame, keys: str | Sequence[str], broadcast_other: bool = False) -> DataFrame:
+def enrich_left(df: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Left join that keeps every row of ``df``; unmatched rows read NULL in ``other``'s columns."""
-    side = bounded_broadcast(other) if broadcast_other else other
-    return df.join(side, _keys(keys), "left")
+    return df.join(other, _keys(keys), "left")
 
 
 def semi_join(df: DataFrame, keys_df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -67,7 +62,7 @@ def decode_lookups(df: DataFrame, lookups: DataFrame, mapping: Sequence[tuple[st
         names = (lookups.where(F.col(type_col) == lookup_type)
                  .select(F.col(code_col).alias("_code"), F.col(name_col).alias(out_col))
                  .dropDuplicates(["_code"]))
-        out = out.join(bounded_broadcast(names), F.col(code) == F.col("_code"), "left").drop("_code")
+        out = out.join(names, F.col(code) == F.col("_code"), "left").drop("_code")
     return out
 
 

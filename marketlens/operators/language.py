@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import text as tx
 from marketlens.operators.blocks import block_cogroup
-from marketlens.plans.common import bounded_broadcast
 
 Encoder = Callable[[list[str]], np.ndarray]
 
@@ -49,7 +48,7 @@ def tokenize(df: DataFrame, key: str, col: str, stopwords: Sequence[str] = (), k
         return df.withColumn(out, toks)
     lem = lemmas.select(F.lower("word").alias("_w"), F.col("lemma").alias("_lemma")).dropDuplicates(["_w"])
     exploded = df.select(key, F.posexplode(toks).alias("_pos", "_w"))
-    mapped = exploded.join(bounded_broadcast(lem), "_w", "left").select(
+    mapped = exploded.join(lem, "_w", "left").select(
         key, "_pos", F.coalesce("_lemma", "_w").alias("_t"))
     regrouped = mapped.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_pos", "_t"))).alias("_s"))
     back = regrouped.select(F.col(key).alias("_key"), F.transform("_s", lambda s: s["_t"]).alias(out))
@@ -75,7 +74,7 @@ def keyword_profile(df: DataFrame, key: str, col: str, dictionary: DataFrame) ->
     words = tx.words(tx.clean_text(_c(col)))
     grams = F.flatten(F.array(*[F.when(F.size(words) >= n, _grams(words, n)).otherwise(F.array().cast("array<string>"))
                                 for n in range(1, max_n + 1)])) if max_n else F.array().cast("array<string>")
-    hits = df.select(key, F.explode(grams).alias("phrase")).join(bounded_broadcast(d), "phrase")
+    hits = df.select(key, F.explode(grams).alias("phrase")).join(d, "phrase")
     return hits.groupBy(key, "subject", "phrase").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -86,8 +86,7 @@ def _with_value_buckets(df: DataFrame, value: str, group: Sequence[str], n_bucke
     """Add ``_bucket`` so that bucket order follows value order within each group.
 
     Boundaries are ``n_buckets - 1`` approximate quantiles per group, joined back as
-    a small broadcast table (one row per group; callers use few groups), so the
-    plan stays lazy.  Equal values always share a bucket.
+    a table with one row per group, so the plan stays lazy.  Equal values always share a bucket.
     """
     n_buckets = max(1, n_buckets)
     keys = list(group) or ["_g"]
@@ -101,7 +100,7 @@ def _with_value_buckets(df: DataFrame, value: str, group: Sequence[str], n_bucke
         bucket = F.size(F.filter("_bounds", lambda b: b >= v))
     else:
         bucket = F.size(F.filter("_bounds", lambda b: b < v))
-    out = df.join(F.broadcast(bounds), keys).withColumn("_bucket", bucket).drop("_bounds")
+    out = df.join(bounds, keys).withColumn("_bucket", bucket).drop("_bounds")
     return out if group else out.drop("_g")
 
 
@@ -128,7 +127,7 @@ def cumulative_by_value(df: DataFrame, value: str, weight: str, descending: bool
     offsets = totals.select(*group, "_bucket", F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_offset"))
     order = F.col(value).desc() if descending else F.col(value).asc()
     w = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    cum = (pv.join(F.broadcast(offsets), [*group, "_bucket"])
+    cum = (pv.join(offsets, [*group, "_bucket"])
            .select(*group, value, "_w", (F.col("_offset") + F.sum("_w").over(w)).alias("cumulative")))
     if per_value:
         return cum
@@ -150,6 +149,6 @@ def global_position(df: DataFrame, value: str, tie_breakers: Sequence[Column], d
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     order = F.col(value).desc() if descending else F.col(value).asc()
     w = Window.partitionBy("_bucket").orderBy(order, *tie_breakers)
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
+    return (bucketed.join(offsets, "_bucket")
             .withColumn(position_col, (F.col("_offset") + F.row_number().over(w)).cast("long"))
             .drop("_bucket", "_offset"))

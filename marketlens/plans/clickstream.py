@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.calendar import day_of_week, month_key
 from marketlens.functions.text import normalize_term
 from marketlens.operators.relational import band, top_k_per_group
-from marketlens.plans.common import bounded_broadcast, product_hierarchy
+from marketlens.plans.common import product_hierarchy
 from marketlens.plans.orders import sales_lines
 from marketlens.session import job_dir, path_tag
 from marketlens.sources.files import read_written, write_table
@@ -164,7 +164,7 @@ def seller_type_of(flag: str = "market_place_listing") -> Column:
 
 def pageviews_table(imp: DataFrame, products: DataFrame) -> DataFrame:
     views = imp.where((F.col("event_name") == "product_view") & F.col("product_line_id").isNotNull())
-    joined = views.join(bounded_broadcast(product_hierarchy(products)), "product_line_id", "left")
+    joined = views.join(product_hierarchy(products), "product_line_id", "left")
     return joined.groupBy(
         "event_day", "division", "department", seller_type_of().alias("seller_type"),
         band("purchase_price", PRICE_EDGES, PRICE_BANDS, closed="right").alias("price_band"),

@@ -12,7 +12,7 @@ from marketlens.functions.calendar import fiscal_year, month_index, month_key
 from marketlens.operators.local_outliers import local_outlier_factors
 from marketlens.operators.quantiles import column_quantiles, grouped_quantiles
 from marketlens.operators.relational import cumulative_by_value, first_match
-from marketlens.plans.common import bounded_broadcast, product_divisions
+from marketlens.plans.common import product_divisions
 from marketlens.plans.orders import sales_lines
 from marketlens.sources.files import kept
 from marketlens.sources.tables import Tables
@@ -114,7 +114,7 @@ def purchase_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def journey_table(lines: DataFrame, products: DataFrame, cap: int = 20) -> DataFrame:
     """Customers and mean gap by fiscal year, division and purchase number (pooled above ``cap``)."""
-    with_div = lines.join(bounded_broadcast(product_divisions(products)), "product_line_id", "left")
+    with_div = lines.join(product_divisions(products), "product_line_id", "left")
     seq = purchase_days(with_div, by=("customer_id", "division"))
     return (seq.withColumn("fiscal_year", fiscal_year("day"))
             .withColumn("purchase_bucket", F.least(F.col("purchase_no"), F.lit(cap + 1)).cast("int"))

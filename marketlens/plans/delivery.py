@@ -480,6 +480,4 @@ def fleet_status(drivers: DataFrame, hubs: DataFrame) -> DataFrame:
                        (F.coalesce(F.size("permitted_hubs"), F.lit(0)) > 0).alias("has_hub"),
                        F.try_element_at("permitted_hubs", F.lit(1)).alias("_hub"))
     h = hubs.select(F.col("hub_id").alias("_hub"), "branch").dropDuplicates(["_hub"])
-    from marketlens.plans.common import bounded_broadcast
-
-    return d.join(bounded_broadcast(h), "_hub", "left").withColumnRenamed("_hub", "first_hub")
+    return d.join(h, "_hub", "left").withColumnRenamed("_hub", "first_hub")

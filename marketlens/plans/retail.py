@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import month_key
 from marketlens.plans.clickstream import impressions, observed_price_table, seller_type_of
-from marketlens.plans.common import bounded_broadcast
 from marketlens.plans.orders import distinct_orders, order_lines
 from marketlens.sources.tables import Tables
 
@@ -39,7 +38,7 @@ def profitability_table(lines: DataFrame, products: DataFrame, commission_rate:
     A discount is a rate of the order value; it is never read from a text amount.
     """
     real = lines.where((F.col("auth_norm") == "authorised") & ~F.coalesce("is_test", F.lit(False)))
-    cost = bounded_broadcast(products.select("product_line_id", "cost_price").dropDuplicates(["product_line_id"]))
+    cost = products.select("product_line_id", "cost_price").dropDuplicates(["product_line_id"])
     j = real.join(cost, "product_line_id", "left")
     mp = F.col("seller_type") == "marketplace"
     income = F.when(mp, _pos(F.col("sales")) * commission_rate).otherwise(
@@ -118,8 +117,7 @@ def promotion_table(observed: DataFrame, products: DataFrame, min_share: float =
     Islands of consecutive days are found with ``day - row_number`` per product and
     seller; discount and share are taken at the deepest day.
     """
-    lp = bounded_broadcast(products.select("product_line_id", "list_price").where(F.col("list_price") > 1)
-                           .dropDuplicates(["product_line_id"]))
+    lp = products.select("product_line_id", "list_price").where(F.col("list_price") > 1).dropDuplicates(["product_line_id"])
     d = observed.join(lp, "product_line_id").where(F.col("last_price") <= F.col("list_price") * (1 - min_share))
     w = Window.partitionBy("product_line_id", "seller_id").orderBy("event_day")
     d = d.withColumn("_island", F.date_sub("event_day", F.row_number().over(w)))
@@ -260,7 +258,7 @@ def reprice_table(lines: DataFrame, products: DataFrame, policies=DEFAULT_POLICI
     along as a literal array exploded per order, so no join is needed.
     """
     real = lines.where((F.col("auth_norm") == "authorised") & ~F.coalesce("is_test", F.lit(False)))
-    cost = bounded_broadcast(products.select("product_line_id", "cost_price").dropDuplicates(["product_line_id"]))
+    cost = products.select("product_line_id", "cost_price").dropDuplicates(["product_line_id"])
     mp = F.col("seller_type") == "marketplace"
     sales = _pos(F.col("sales"))
     per = real.join(cost, "product_line_id", "left").groupBy("order_id").agg(

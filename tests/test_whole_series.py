@@ -23,6 +23,17 @@ def test_short_series_get_a_seasonal_forecast(spark):
     assert len(rows) == 7 and all(abs(r.forecast - (15 if r.ds.weekday() == 5 else 10)) < 0.5 for r in rows)
 
 
+def test_short_series_follow_the_same_trend_model():
+    for n in (1, 2, 5, 10, 11, 12):
+        days = pd.Series(pd.date_range("2024-01-01", periods=n))
+        got = forecast.fit_trend_seasonality(days, np.full(n, 7.0), 3, pd.Timedelta(days=1), [(7.0, 1)])
+        assert len(got) == n + 3 and np.allclose(got["yhat"], 7.0)
+    # a bend in the trend of a short series is followed as in a long one
+    y = np.r_[np.zeros(6), np.arange(1, 5) * 3.0]
+    bent = forecast.fit_trend_seasonality(pd.Series(pd.date_range("2024-01-01", periods=10)), y, 1, pd.Timedelta(days=1), [], ridge=0.01)
+    assert np.abs(bent["yhat"][:10] - y).max() < 0.5
+
+
 def test_silhouettes_in_blocks(monkeypatch):
     monkeypatch.setattr(delivery, "SILHOUETTE_ROWS", 7)
     rng = np.random.default_rng(5)
