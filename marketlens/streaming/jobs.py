@@ -3,7 +3,7 @@
 Each ``*_stream`` function turns a streaming DataFrame into the stream to be
 written; each ``stream_*`` job of (spark, tables_dir) replays a table folder as a
 stream into a fresh output and checkpoint under the shared work folder and
-returns what the sink holds.
+returns what the sink holds.  History comes in slices of bounded size by event time.
 """
 
 from __future__ import annotations
@@ -15,11 +15,16 @@ from marketlens.plans.clickstream import IMPRESSION_COLUMNS, flatten_impressions
 from marketlens.plans.orders import ORDER_ITEM_STATE_COLUMNS, change_rows
 from marketlens.plans.payments import amount_decimal, is_deposit
 from marketlens.session import fresh_dir
-from marketlens.streaming.runner import latest_from_log, run_append, run_updates, table_stream
+from marketlens.sources.tables import Tables
+from marketlens.streaming.runner import latest_from_log, replay, run_append, run_updates
 
 LATENESS = "4 days"
 
 
+# 1 January 2100 in epoch milliseconds: the time of the heartbeat that ends a replay.
+FAR_FUTURE = 4_102_444_800_000
+
+
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     base = fresh_dir(spark, "streams", name)
     return f"{base}/out", f"{base}/checkpoint"
@@ -40,14 +45,19 @@ def velocity_stream(payments: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def stream_deposit_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every finished day; a day is finished when the watermark has passed it."""
     out, ck = _paths(spark, "deposit_velocity")
-    run_updates(velocity_stream(table_stream(spark, tables_dir, "payments")), out, ck)
-    return latest_from_log(spark, out, ["user_id", "day"]).select(
-        "user_id", "day", "deposits", "amount", "currencies")
+    payments = Tables(spark, tables_dir).payments
+    heartbeat = payments.where(is_deposit()).limit(1).withColumn("created_ms", F.lit(FAR_FUTURE))
+    replay(payments, "created_ms", lambda stream: run_append(velocity_stream(stream), out, ck), heartbeat)
+    return spark.read.schema("user_id long, day date, deposits long, amount decimal(28,8), currencies long").parquet(out)
 
 
 # ---------------------------------------------------------------- impressions
 
+EVENT_MILLIS = "payload.event_timestamp"
+
+
 def with_event_time(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Device event time (epoch milliseconds, UTC) with the lateness allowance as watermark."""
     return (events.withColumn("_event_time", F.timestamp_millis("payload.event_timestamp"))
@@ -63,7 +73,8 @@ def impressions_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame
 
 def stream_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _paths(spark, "impressions")
-    run_append(impressions_stream(table_stream(spark, tables_dir, "page_impressions")), out, ck, ["event_day"])
+    replay(Tables(spark, tables_dir).page_impressions, EVENT_MILLIS,
+           lambda stream: run_append(impressions_stream(stream), out, ck, ["event_day"]))
     return spark.read.parquet(out).select(*IMPRESSION_COLUMNS)
 
 
@@ -79,15 +90,14 @@ def sessions_stream(events: DataFrame, gap: str = "30 minutes", lateness: str =
     return s.select("user_id", "session_start", "session_end", "events", "product_views")
 
 
-def run_sessions(spark: SparkSession, events: DataFrame) -> DataFrame:
-    out, ck = _paths(spark, "sessions")
-    run_append(sessions_stream(events), out, ck)
-    return spark.read.parquet(out)
-
-
 def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sessions closed so far; sessions whose gap has not yet passed the watermark stay open."""
-    return run_sessions(spark, table_stream(spark, tables_dir, "page_impressions"))
+    """Append every session once its gap has passed; the end of the replay closes the last ones."""
+    out, ck = _paths(spark, "sessions")
+    events = Tables(spark, tables_dir).page_impressions
+    heartbeat = (events.where(F.col("user_id").isNotNull() & parseable(events)).limit(1).withColumn("event_id", F.lit("heartbeat"))
+                 .withColumn("payload", F.col("payload").withField("event_timestamp", F.lit(FAR_FUTURE))))
+    replay(events, EVENT_MILLIS, lambda stream: run_append(sessions_stream(stream), out, ck), heartbeat)
+    return spark.read.schema("user_id long, session_start timestamp, session_end timestamp, events long, product_views long").parquet(out)
 
 
 # ---------------------------------------------------------------- change log
@@ -106,7 +116,8 @@ def latest_items_stream(log: DataFrame) -> DataFrame:
 def stream_latest_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the current order-line table from the change log; publish it as a new version."""
     out, ck = _paths(spark, "order_items")
-    run_updates(latest_items_stream(table_stream(spark, tables_dir, "order_item_log")), out, ck)
+    replay(Tables(spark, tables_dir).order_item_log, "unix_millis(insert_time)",
+           lambda stream: run_updates(latest_items_stream(stream), out, ck))
     current = latest_from_log(spark, out, ["order_item_id"]).select(*ORDER_ITEM_STATE_COLUMNS)
     published = out.rsplit("/", 1)[0] + "/current"
     current.write.mode("overwrite").parquet(published)
@@ -129,7 +140,8 @@ def recent_prices_stream(events: DataFrame, window: str = "24 hours", slide: str
 
 def stream_recent_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _paths(spark, "recent_prices")
-    run_updates(recent_prices_stream(table_stream(spark, tables_dir, "page_impressions")), out, ck)
+    replay(Tables(spark, tables_dir).page_impressions, EVENT_MILLIS,
+           lambda stream: run_updates(recent_prices_stream(stream), out, ck))
     return latest_from_log(spark, out, ["window_start", "product_line_id", "seller_id"]).select(
         "window_start", "window_end", "product_line_id", "seller_id", "last_price", "observations")
 
@@ -160,10 +172,15 @@ def _offers(events: DataFrame, marketplace: bool, lateness: str, only_buybox: bo
 def buybox_pairs_stream(winner_events: DataFrame, retail_events: DataFrame, hours: int = 2,
                         lateness: str = LATENESS) -> DataFrame:
     """Marketplace-won featured offers paired with retail sightings of the same product
-    within ``hours`` either side (a watermarked stream-stream interval join)."""
-    w = _offers(winner_events, True, lateness, True).alias("w")
-    r = _offers(retail_events, False, lateness, False).alias("r")
-    cond = ((F.col("w.product_line_id") == F.col("r.product_line_id"))
+    within ``hours`` either side (a watermarked stream-stream interval join).
+
+    Both sides also meet on a stretch of time, with each sighting copied to the stretches
+    beside its own, so a product with many events is spread over tasks.
+    """
+    stretch = F.floor(F.unix_seconds("t") / F.lit(hours * 3600))
+    w = _offers(winner_events, True, lateness, True).withColumn("stretch", stretch).alias("w")
+    r = _offers(retail_events, False, lateness, False).withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1))).alias("r")
+    cond = ((F.col("w.product_line_id") == F.col("r.product_line_id")) & (F.col("w.stretch") == F.col("r.stretch"))
             & (F.col("r.t") >= F.col("w.t") - F.expr(f"INTERVAL {hours} HOURS"))
             & (F.col("r.t") <= F.col("w.t") + F.expr(f"INTERVAL {hours} HOURS")))
     return w.join(r, cond, "inner").select(
@@ -175,9 +192,8 @@ def buybox_pairs_stream(winner_events: DataFrame, retail_events: DataFrame, hour
 
 def stream_buybox_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _paths(spark, "buybox_pairs")
-    pairs = buybox_pairs_stream(table_stream(spark, tables_dir, "page_impressions"),
-                                table_stream(spark, tables_dir, "page_impressions"))
-    run_append(pairs, out, ck)
+    replay(Tables(spark, tables_dir).page_impressions, EVENT_MILLIS,
+           lambda stream: run_append(buybox_pairs_stream(stream, stream), out, ck))
     return spark.read.parquet(out)
 
 

@@ -8,12 +8,12 @@ per micro-batch (a replayed batch overwrites its own folder).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import ship_package, use_utc
+from marketlens.session import fresh_dir, ship_package, use_utc
 from marketlens.sources.schemas import SCHEMAS
 
 
@@ -28,6 +28,30 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet*")
 
 
+# Rows of history that a stream gets at a time.
+SLICE_ROWS = 20_000_000
+
+
+def replay(table: DataFrame, millis: str, run: Callable[[DataFrame], None], heartbeat: DataFrame | None = None) -> None:
+    """Feed a stored table to a stream in order of event time, a slice of bounded size after the other.
+
+    ``millis`` is the event time in SQL, as epoch milliseconds.  ``run`` gets the stream and processes what is available, each time from the same
+    checkpoint.  As slices follow event time, no row comes late and the watermark clears
+    state between them: the stream never holds a whole backlog.  ``heartbeat``, a row from
+    the far future, comes last; it moves the watermark past every window of the table.
+    """
+    spark = table.sparkSession
+    folder = fresh_dir(spark, "streams", "replay")
+    slices = max(1, -(-table.count() // SLICE_ROWS))
+    timed = table.select("*", F.coalesce(F.expr(millis), F.lit(0)).cast("double").alias("_millis"))
+    cuts = sorted(set(timed.approxQuantile("_millis", [i / slices for i in range(1, slices)], 0.1 / slices))) if slices > 1 else []
+    parts = [timed.where((F.col("_millis") >= low) & (F.col("_millis") < high)).drop("_millis")
+             for low, high in zip([float("-inf"), *cuts], [*cuts, float("inf")])]
+    for i, part in enumerate(parts + ([heartbeat] if heartbeat is not None else [])):
+        part.write.parquet(f"{folder}/part-{i}")
+        run(spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(folder))
+
+
 def run_append(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()) -> None:
     """Append the stream to a Parquet folder and process everything available now."""
     w = (df.writeStream.outputMode("append").format("parquet").option("path", path)

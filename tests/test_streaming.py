@@ -1,11 +1,12 @@
 """Each stream replayed from a table folder equals its batch twin; restarts change nothing."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import clickstream, orders, payments
 from marketlens.sources.tables import Tables
-from marketlens.streaming import jobs
+from marketlens.streaming import jobs, runner
 from marketlens.streaming.runner import latest_from_log, run_updates, table_stream
 
 
@@ -35,6 +36,25 @@ def test_tables_of_several_files_lose_no_rows(spark, sf_tiny, split_tables, job)
     assert rows(job(spark, split_tables)) == rows(job(spark, sf_tiny))
 
 
+def test_slices_of_history_lose_nothing(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(runner, "SLICE_ROWS", 100)
+    assert rows(jobs.stream_deposit_velocity(spark, sf_tiny)) == rows(payments.deposit_velocity(spark, sf_tiny))
+    got = jobs.stream_impressions(spark, sf_tiny)
+    assert rows(got) == rows(clickstream.impressions(Tables(spark, sf_tiny).page_impressions).select(*got.columns))
+
+
+def test_sessions_match_a_plain_loop(spark, sf_small):
+    events = Tables(spark, sf_small).page_impressions.select(
+        "event_id", "user_id", "event_name", F.timestamp_millis("payload.event_timestamp").alias("at")).toPandas()
+    events = events.drop_duplicates("event_id").dropna(subset=["user_id"]).sort_values(["user_id", "at"])
+    expected = []
+    for user, own in events.groupby("user_id"):
+        number = (own["at"].diff() > pd.Timedelta(minutes=30)).cumsum()
+        for _, session in own.groupby(number):
+            expected.append((int(user), session["at"].iloc[0], session["at"].iloc[-1], len(session), int((session["event_name"] == "product_view").sum())))
+    assert rows(jobs.stream_sessions(spark, sf_small)) == sorted(expected)
+
+
 def test_restart_reads_only_new_files(spark, sf_tiny, tmp_path):
     payments_table = Tables(spark, sf_tiny).payments.repartition(2, "user_id")
     halves = [payments_table.where(F.spark_partition_id() == i) for i in (0, 1)]
