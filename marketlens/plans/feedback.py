@@ -67,6 +67,23 @@ def extract_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("response_id", F.col("start").alias("start_at"), F.col("end").alias("end_at"), "label", "entity")
 
 
+def topic_table(responses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Comments per month and topic with their scores; a comment counts once for each topic it names."""
+    topics = gazetteer.where(~F.col("label").isin("person", "place"))
+    named = language.phrase_matches(responses, "response_id", "comment", topics).select("response_id", F.col("label").alias("topic")).distinct()
+    score = F.col("score")
+    return (named.join(responses.select("response_id", "answered_at", "score"), "response_id")
+            .groupBy(F.date_format("answered_at", "yyyy-MM").alias("month"), "topic")
+            .agg(F.count(F.lit(1)).alias("comments"), F.count_if(score <= 6).alias("detractors"), F.count_if(score >= 9).alias("promoters"),
+                 F.avg("score").alias("mean_score")))
+
+
+def feedback_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What customers write about each month, with the scores they gave."""
+    t = Tables(spark, tables_dir)
+    return topic_table(t.survey_responses, t.gazetteer)
+
+
 def hide(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     """Texts with a marker in place of the given spans and of dates; spans that overlap share one."""
     out = []

@@ -153,6 +153,26 @@ def cdc_latest_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_written(spark, path).select(*ORDER_ITEM_STATE_COLUMNS)
 
 
+def line_differences(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Order lines that only one side has, or whose product, quantity or status differ between the sides."""
+    names = ["product_line_id", "quantity", "status"]
+    status = F.lower(F.trim("status")).alias("status")
+    shop = lines.select("order_item_id", F.struct("product_line_id", "quantity", status).alias("shop"))
+    log = current.select("order_item_id", F.struct("product_line_id", "quantity", status).alias("log"))
+    both = F.col("shop").isNotNull() & F.col("log").isNotNull()
+    differs = {n: ~F.col(f"shop.{n}").eqNullSafe(F.col(f"log.{n}")) for n in names}
+    joined = shop.join(log, "order_item_id", "full").where(~both | differs["product_line_id"] | differs["quantity"] | differs["status"])
+    return joined.select("order_item_id", F.col("shop").isNotNull().alias("in_orders"), F.col("log").isNotNull().alias("in_log"),
+                         *(F.when(both, differs[n]).alias(f"{n.removesuffix('_line_id')}_differs") for n in names))
+
+
+def reconcile_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line on which the shop database and the change log disagree."""
+    t = Tables(spark, tables_dir)
+    lines = order_lines(t.shop_orders, ["order_item_id", "product_line_id", "quantity", "status_norm"])
+    return line_differences(lines.withColumnRenamed("status_norm", "status"), cdc_latest(t.order_item_log))
+
+
 def item_versions(log: DataFrame) -> DataFrame:
     """Every version of every order line with the period in which it was valid.
 

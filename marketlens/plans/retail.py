@@ -9,13 +9,14 @@ defaults, so a team can pass its own figures.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import month_key
-from marketlens.plans.clickstream import impressions, observed_price_table, seller_type_of
-from marketlens.plans.orders import distinct_orders, order_lines
+from marketlens.plans.clickstream import impressions, is_real_traffic, observed_price_table, parseable, seller_type_of
+from marketlens.plans.orders import distinct_orders, order_lines, sales_lines
 from marketlens.sources.tables import Tables
 
 
@@ -279,3 +280,66 @@ def reprice_table(lines: DataFrame, products: DataFrame, policies=DEFAULT_POLICI
 def reprice_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reprice_table(order_lines(t.shop_orders, PROFIT_COLUMNS), t.product_lines)
+
+
+# ---------------------------------------------------------------- winning buyers, rating sellers
+
+# Cost in USD of a user won through a paid channel, of one brought by another user, and of a voucher.
+CHANNEL_COST = {"paid_search": 12.0, "social": 7.0}
+REFERRAL_COST, VOUCHER_COST = 10.0, 5.0
+
+
+def acquisition_table(users: DataFrame, orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """Costs, signups and new buyers per month and signup channel.
+
+    Vouchers and buyers belong to the channel through which the customer signed up; those
+    without a known user share the group without a channel.
+    """
+    channel = F.lower(F.trim("channel")).alias("channel")
+    month = lambda at: F.date_format(at, "yyyy-MM").alias("month")
+    row = lambda cost=0.0, signups=0, buyers=0: (F.lit(cost).cast("double").alias("cost"), F.lit(signups).alias("signups"), F.lit(buyers).alias("buyers"))
+    signed = users.select(month("signup_at"), channel, "referred_by")
+    paid = signed.where(F.col("channel").isin(list(CHANNEL_COST)))
+    of_user = users.select(F.col("user_id").alias("customer_id"), channel)
+    vouchers = distinct_orders(orders, ["customer_id", "placed_at", "has_voucher"]).where("has_voucher").join(of_user, "customer_id", "left")
+    first = sales.groupBy("customer_id").agg(F.min("placed_at").alias("first")).join(of_user, "customer_id", "left")
+    rows = [signed.select("month", "channel", *row(signups=1)),
+            *(paid.where(F.col("channel") == name).select("month", "channel", *row(cost)) for name, cost in CHANNEL_COST.items()),
+            signed.where("referred_by is not null").select("month", F.lit("referral").alias("channel"), *row(REFERRAL_COST)),
+            vouchers.select(month("placed_at"), "channel", *row(VOUCHER_COST)), first.select(month("first"), "channel", *row(buyers=1))]
+    sums = reduce(DataFrame.union, rows).groupBy("month", "channel").agg(
+        F.sum("cost").alias("cost_usd"), F.sum("signups").alias("signups"), F.sum("buyers").alias("new_buyers"))
+    return sums.withColumn("cost_per_buyer", F.try_divide("cost_usd", "new_buyers"))
+
+
+def acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What it costs per month and signup channel to win a customer who buys."""
+    t = Tables(spark, tables_dir)
+    return acquisition_table(t.signups, t.shop_orders, sales_lines(spark, tables_dir))
+
+
+def seller_table(lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Sales, cancellations, returns and featured offers per month and seller."""
+    flag = lambda name: F.coalesce(F.col(name), F.lit(False))
+    real = lines.where((F.col("auth_norm") == "authorised") & ~flag("is_test") & F.col("seller_id").isNotNull())
+    sold = real.groupBy(F.date_format("placed_at", "yyyy-MM").alias("month"), "seller_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"),
+        F.count_if((F.col("status_norm") == "cancelled") | flag("is_cancelled")).alias("cancelled"),
+        F.count_if((F.col("status_norm") == "returned") | flag("is_returned")).alias("returned"))
+    shown = events.where(is_real_traffic() & parseable(events) & (F.col("event_name") == "buybox_impression")).select(
+        "event_id", F.date_format(F.timestamp_millis("payload.event_timestamp"), "yyyy-MM").alias("month"),
+        F.col("payload.data.product.seller_id").alias("winner"), F.col("payload.data.products.seller_id").alias("rivals")).dropDuplicates(["event_id"])
+    offers = shown.select("month", "winner", F.explode(F.array_distinct(F.concat(
+        F.array("winner"), F.coalesce("rivals", F.array().cast("array<bigint>"))))).alias("seller_id")).where("seller_id is not null")
+    featured = offers.groupBy("month", "seller_id").agg(F.count_if(F.col("winner") == F.col("seller_id")).alias("featured"), F.count(F.lit(1)).alias("offered"))
+    counts = ["lines", "sales", "cancelled", "returned", "featured", "offered"]
+    joined = sold.join(featured, ["month", "seller_id"], "full")
+    return joined.select("month", "seller_id", *(F.coalesce(c, F.lit(0.0 if c == "sales" else 0)).alias(c) for c in counts)).withColumn(
+        "win_share", F.try_divide("featured", "offered"))
+
+
+def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly scorecard per seller from orders and shown offers."""
+    t = Tables(spark, tables_dir)
+    columns = ["seller_id", "placed_at", "auth_norm", "is_test", "is_cancelled", "is_returned", "status_norm", "sales"]
+    return seller_table(order_lines(t.shop_orders, columns), t.page_impressions)
