@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.distributions import normal_two_sided_p_values
 from marketlens.operators.factorisation import multiply, transformed, truncated_svd
+from marketlens.operators.local_outliers import local_outlier_factors, neighbour_distances
 from marketlens.operators.neighbours import nearest
 from marketlens.operators.relational import cumulative_by_value, global_position
 from marketlens.plans.customers import rfmd
@@ -395,12 +396,13 @@ def fit_glm(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- outliers
 
 def outlier_table(payments: DataFrame, contamination: float = 0.05, bins: int = 20) -> DataFrame:
-    """Four outlier scores per payment and a flag for the top ``contamination`` share of each.
+    """Five outlier scores per payment and a flag for the top ``contamination`` share of each.
 
     * histogram: sum over features of -log(bin density) (equal-width bins)
     * cluster: distance to the nearest k-means centre
     * pca: reconstruction error outside the first two principal components
-    * neighbour: distance to the 5th nearest payment (exact blocked search)
+    * neighbour: distance to the 5th nearest payment
+    * local: how thinly it is surrounded compared with its 20 nearest payments
     """
     f = payments.where(F.col("principal_e8").isNotNull()).select(
         "payment_id", F.log1p(F.abs(F.col("principal_e8") / 1e8)).alias("log_amount"),
@@ -434,12 +436,12 @@ def outlier_table(payments: DataFrame, contamination: float = 0.05, bins: int =
     recon = [sum(F.col("_pa")[j] * float(comps[i][j]) for j in range(comps.shape[1])) for i in range(len(cols))]
     err = F.sqrt(sum((F.col(f"_z_{c}") - recon[i]) * (F.col(f"_z_{c}") - recon[i]) for i, c in enumerate(cols)))
     scored = scored.withColumn("pca_score", err)
-    vecs = data.select(F.col("payment_id").alias("_id"), vector_to_array("_features").alias("_vec"))
-    nb = nearest(vecs, vecs, 5, "euclidean", exclude_self=True)
-    kth = nb.groupBy(F.col("query_id").alias("payment_id")).agg((-F.min("score")).alias("neighbour_score"))
-    out = scored.join(kth, "payment_id", "left").select(
-        "payment_id", "histogram_score", "cluster_score", "pca_score", "neighbour_score")
-    qs = ["histogram_score", "cluster_score", "pca_score", "neighbour_score"]
+    points = kept(data.select(F.col("payment_id").alias("id"), vector_to_array("_features").alias("point")), "payment_points")
+    near = neighbour_distances(points, 5).toDF("payment_id", "neighbour_score")
+    local = local_outlier_factors(points, 20).toDF("payment_id", "local_score")
+    qs = ["histogram_score", "cluster_score", "pca_score", "neighbour_score", "local_score"]
+    out = kept(scored.join(near, "payment_id", "left").join(local, "payment_id", "left").select("payment_id", *qs), "payment_outliers")
+    data.unpersist()
     cut = out.agg(*[F.percentile_approx(c, 1 - contamination, 10000).alias(c) for c in qs]).first()
     flags = [(F.col(c) > F.lit(cut[c])).alias(c.replace("_score", "_flag")) for c in qs]
     return out.select("*", *flags)

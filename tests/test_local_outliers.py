@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from marketlens.operators import local_outliers
-from marketlens.operators.local_outliers import local_outlier_factors
+from marketlens.operators.local_outliers import local_outlier_factors, neighbour_distances
 from marketlens.plans.customers import customer_outliers, rfmd_metrics
+from marketlens.plans.ml import outlier_scores
+from marketlens.sources.tables import Tables
 
 
 def direct(points, k=35):
@@ -44,3 +46,24 @@ def test_customers(spark, sf_tiny):
     got = customer_outliers(spark, sf_tiny).toPandas().set_index("customer_id").loc[metrics["customer_id"]]
     assert got["score"].tolist() == pytest.approx(expected.tolist(), rel=1e-6)
     assert (got["is_outlier"] == (got["score"] > np.quantile(got["score"], 0.75))).all()
+
+
+def test_neighbour_distances(spark, monkeypatch):
+    monkeypatch.setattr(local_outliers, "BOX_ROWS", 30)
+    points = np.round(np.random.default_rng(1).normal(size=(200, 2)), 1)
+    got = {r.id: r.distance for r in neighbour_distances(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, point array<double>"), 5).collect()}
+    away = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    assert [got[i] for i in range(200)] == pytest.approx(np.sort(away, axis=1)[:, 5].tolist())
+
+
+def test_payment_scores(spark, sf_tiny):
+    payments = Tables(spark, sf_tiny).payments.where("principal_e8 is not null").toPandas()
+    values = np.stack([np.log1p(np.abs(payments["principal_e8"] / 1e8)), payments["created_ms"] // 3_600_000 % 24, payments["type"], payments["status"]], axis=1).astype(float)
+    points = (values - values.mean(axis=0)) / values.std(axis=0)
+    got = outlier_scores(spark, sf_tiny).toPandas().set_index("payment_id").loc[payments["payment_id"]]
+    away = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    ratio = got["neighbour_score"].to_numpy() / np.maximum(np.sort(away, axis=1)[:, 5], 1e-12)
+    assert np.ptp(ratio[got["neighbour_score"] > 1e-6]) < 0.01  # the deviation may be that of a sample
+    assert got["local_score"].to_numpy() == pytest.approx(direct(points, 20), rel=1e-3)
+    share = got[[c for c in got if c.endswith("_flag")]].mean()
+    assert (share <= 0.06).all()
