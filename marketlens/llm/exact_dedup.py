@@ -26,8 +26,9 @@ def without_spaces(text: str) -> Column:
 
 
 def row_digest(key: str, text: str) -> Column:
-    """Digest of a row's key and whole text: equal only for repeated rows."""
-    return F.sha2(F.concat_ws("|", F.col(key).cast("string"), F.col(text)), 256)
+    """Digest of a row's key and whole text: equal only for repeated rows.  A null differs from every value."""
+    parts = (F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in (key, text))
+    return F.sha2(F.concat_ws("|", *parts), 256)
 
 
 def digests(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

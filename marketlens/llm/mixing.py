@@ -123,8 +123,10 @@ def mix(docs: DataFrame, budget: float | None = None, most_repeats: float = MOST
     Columns of these two names are replaced.  Sorting by the hash of key and epoch gives a random order for training.
     """
     rows = stored(docs.select(source_key().alias("source"), place(key, "source").alias("place"), word_count("text").alias("n_tokens")), "places")
-    plan = plan_sources(rows, budget, most_repeats, entropy).withColumnRenamed("source", "_source")
-    kept = [c for c in docs.columns if c not in ("epoch", "weight")]
-    copies = F.col("passes") + (place(key, "source") <= F.col("last_place")).cast("int")
-    drawn = docs.select(*kept).join(plan, source_key() == F.col("_source")).withColumn("_copies", copies).where("_copies > 0")
-    return drawn.select(*kept, "weight", F.explode(F.sequence(F.lit(1), "_copies")).alias("epoch"))
+    plan = plan_sources(rows, budget, most_repeats, entropy)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("epoch", "weight")]
+    # a struct keeps the documents' columns apart from those of the plan, whatever their names
+    placed = docs.select(F.struct(*kept).alias("document"), source_key().alias("source"), place(key, "source").alias("place"))
+    copies = F.col("passes") + (F.col("place") <= F.col("last_place")).cast("int")
+    drawn = placed.join(plan, "source").withColumn("copies", copies).where("copies > 0")
+    return drawn.select("document.*", "weight", F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))

@@ -22,3 +22,9 @@ def test_longest_text_then_smallest_key_stays(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_duplicates(docs).collect() == [] and drop_exact_duplicates(docs).collect() == []
+
+
+def test_a_null_differs_from_every_value(spark):
+    rows = [(5, None), (None, "5"), (None, None), (7, "x|y")]
+    kept = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "") for r in kept) == ["", "5", "x|y"]

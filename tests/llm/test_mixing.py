@@ -44,3 +44,12 @@ def test_odd_rows(spark):
     assert {(r.doc_id, r.source) for r in rows} >= {(None, None), (7001, None), (7002, "blank")}
     assert mix(corpus(spark, [0], odd[2:4])).count() == 2
     assert mix(corpus(spark, [1]).where("doc_id < 0")).count() == 0
+
+
+def test_columns_named_like_those_of_the_plan(spark):
+    rows = [(i, f"s{i % 2}", "a b c", 1, 2, 3, 4, 5) for i in range(9)]
+    names = ["passes", "last_place", "place", "document", "a.b"]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, " + ", ".join(f"`{n}` int" for n in names))
+    drawn = mix(docs)
+    assert drawn.columns == [*docs.columns, "weight", "epoch"]
+    assert {tuple(r[:8]) for r in drawn.collect()} == set(rows)
