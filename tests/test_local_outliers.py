@@ -56,6 +56,13 @@ def test_neighbour_distances(spark, monkeypatch):
     assert [got[i] for i in range(200)] == pytest.approx(np.sort(away, axis=1)[:, 5].tolist())
 
 
+def test_boxes_stay_small_where_most_rows_share_the_greatest_value():
+    rng = np.random.default_rng(2)
+    points = np.stack([np.where(rng.random(20_000) < 0.9, 5.0, 0.0), rng.normal(size=20_000), np.where(rng.random(20_000) < 0.8, 3.0, 1.0)], axis=1)
+    rows = np.bincount(local_outliers.Boxes(points, 100).of(points))
+    assert rows.sum() == 20_000 and rows.max() <= 200
+
+
 def test_payment_scores(spark, sf_tiny):
     payments = Tables(spark, sf_tiny).payments.where("principal_e8 is not null").toPandas()
     values = np.stack([np.log1p(np.abs(payments["principal_e8"] / 1e8)), payments["created_ms"] // 3_600_000 % 24, payments["type"], payments["status"]], axis=1).astype(float)
