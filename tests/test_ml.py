@@ -107,3 +107,10 @@ def test_association_rules_brute_force(spark, sf_small):
             lift = conf / (singles[cons] / n)
             if sup >= 0.0003 and conf >= 0.05 and lift >= 2:
                 assert ((a,), cons) in have
+
+
+def test_rows_read_often_share_partitions(spark):
+    many = spark.range(1000).repartition(100)
+    rows = ml.read_often(many, "numbers")
+    assert rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in rows.collect()) == list(range(1000))
