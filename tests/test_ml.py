@@ -114,3 +114,12 @@ def test_rows_read_often_share_partitions(spark):
     rows = ml.read_often(many, "numbers")
     assert rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in rows.collect()) == list(range(1000))
+
+
+@pytest.mark.parametrize("fit", [ml.segment_table, ml.choose_k_table])
+def test_clusterings_pass_over_few_partitions(spark, monkeypatch, fit):
+    seen = []
+    monkeypatch.setattr(ml, "best_kmeans", lambda data, k, seeds=10, best=ml.best_kmeans: seen.append(data.rdd.getNumPartitions()) or best(data, k, 1))
+    metrics = spark.range(300).selectExpr("id % 7 * 1.0 as recency", "id % 5 * 1.0 as frequency", "id * 1.0 as monetary").repartition(60)
+    assert fit(metrics).count() in (4, 7)
+    assert max(seen) <= 2 * spark.sparkContext.defaultParallelism
