@@ -23,8 +23,8 @@ from marketlens.operators.relational import top_k_per_group
 # Rows per block on each side of the search, and per scoring step inside a cell.
 QUERY_BLOCK_ROWS = 5_000
 CORPUS_BLOCK_ROWS = 50_000
-QUERY_STEP = 1_024
-CORPUS_STEP = 8_192
+QUERY_STEP = 256
+CORPUS_STEP = 4_096
 
 
 def _stack(vectors: pd.Series) -> np.ndarray:
@@ -44,6 +44,12 @@ def _scores(q_mat: np.ndarray, c_mat: np.ndarray, metric: str) -> np.ndarray:
 
 def best_k(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the ``k`` best (score desc, id asc) of ``scores`` with column ids ``ids`` (2-D)."""
+    if len(scores) and scores.shape[1] > k:
+        # Only scores that reach the k-th best are sorted, with all that tie with it.
+        least = np.partition(scores, -k, axis=1)[:, -k, None]
+        most = (scores >= least).sum(axis=1).max()
+        near = np.argpartition(scores, -most, axis=1)[:, -most:]
+        scores, ids = np.take_along_axis(scores, near, axis=1), np.take_along_axis(ids, near, axis=1)
     order = np.lexsort((ids, -scores), axis=1)[:, :k]
     return np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
 

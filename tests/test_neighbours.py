@@ -1,8 +1,11 @@
 """Exact blocked neighbour search against brute force, with many small blocks."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 
-from marketlens.operators.neighbours import nearest
+from marketlens.operators.neighbours import cell_top_k, nearest
 
 
 def _brute(q, c, k, metric, exclude_self):
@@ -45,3 +48,14 @@ def test_blocks_match_brute_force(spark):
                 assert [m[1] for m in mine] == [b[0] for b in best], (metric, exclude_self, qi)
                 assert all(abs(m[2] - b[1]) < 1e-9 for m, b in zip(mine, best))
             assert 92 not in got
+
+
+def test_a_cell_takes_little_memory():
+    rng = np.random.default_rng(3)
+    frame = lambda n, start: pd.DataFrame({"_id": np.arange(n) + start, "_vec": list(rng.normal(size=(n, 8)))})
+    queries, corpus = frame(1_100, 0), frame(9_000, 5_000)
+    tracemalloc.start()
+    cell_top_k(3, "euclidean", False)(queries, corpus)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6
