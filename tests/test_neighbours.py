@@ -4,8 +4,9 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from marketlens.operators.neighbours import cell_top_k, nearest
+from marketlens.operators.neighbours import best_k, cell_top_k, nearest
 
 
 def _brute(q, c, k, metric, exclude_self):
@@ -50,12 +51,20 @@ def test_blocks_match_brute_force(spark):
             assert 92 not in got
 
 
-def test_a_cell_takes_little_memory():
+@pytest.mark.parametrize("metric", ["euclidean", "cosine"])
+def test_a_cell_takes_little_memory(metric):
     rng = np.random.default_rng(3)
     frame = lambda n, start: pd.DataFrame({"_id": np.arange(n) + start, "_vec": list(rng.normal(size=(n, 8)))})
     queries, corpus = frame(1_100, 0), frame(9_000, 5_000)
     tracemalloc.start()
-    cell_top_k(3, "euclidean", False)(queries, corpus)
+    cell_top_k(3, metric, False)(queries, corpus)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 120e6
+
+
+def test_ties_beyond_the_best_go_to_the_smaller_id():
+    scores = np.array([[1.0, 2.0, 1.0, 1.0, 1.0], [-np.inf, 3.0, -np.inf, -np.inf, 2.0]])
+    best, ids = best_k(scores, np.broadcast_to(np.array([9, 8, 7, 3, 5]), scores.shape), 3)
+    assert ids[0].tolist() == [8, 3, 5] and best[0].tolist() == [2.0, 1.0, 1.0]
+    assert ids[1].tolist()[:2] == [8, 5] and best[1].tolist() == [3.0, 2.0, -np.inf]
