@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 from marketlens.llm import line_dedup as ld
 
 
@@ -98,3 +100,22 @@ def test_text_without_dropped_lines(spark):
     rows = spark.createDataFrame([("a\n\nb\nc", [2]), (None, []), ("a", [0])], "t string, d array<int>")
     assert [r[0] for r in rows.select(ld.without_lines("t", "d")).collect()] == ["a\n\nc", None, ""]
     assert ld.repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_lines_have_far_fewer_keys_than_words():
+    rng = random.Random(10)
+    lines = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in range(60, 300)]
+    batch = pa.RecordBatch.from_pydict({"text": ["\n".join(lines)]})
+    packed = list(ld.emit_keys(iter([batch]), ld.EDITS, ld.SHORTEST))
+    size = sum(len(keys) + len(ids) for rows in packed for keys, ids in zip(rows["keys"].to_pylist(), rows["lines"].to_pylist()))
+    assert size < 7 * sum(line.count(" ") + 1 for line in lines)  # a key and its line take 13 bytes
+
+
+def test_keys_meet_for_all_lines_with_few_changed_characters():
+    rng = random.Random(11)
+    for _ in range(300):
+        line = " ".join("".join(rng.choices("abc漢", k=rng.randrange(1, 5))) for _ in range(rng.randrange(8, 40)))
+        other = edited(rng, line, 2)
+        if min(len(line), len(other)) >= ld.SHORTEST and line != other:
+            rows = ld.emit_keys(iter([pa.RecordBatch.from_pydict({"text": [line + "\n" + other]})]), 2, ld.SHORTEST)
+            assert sum(shared.num_rows for shared in ld.shared_keys(rows)) >= 2
