@@ -28,8 +28,10 @@ MOST_LISTS = 2_048
 CENTRE_SAMPLE, QUERY_SAMPLE = 50_000, 400
 # Share of the true neighbours that the searched lists must hold.
 WANTED_SHARE = 0.97
-# Queries and rows of one list that meet in one task.
-QUERY_ROWS, LIST_ROWS = 5_000, 50_000
+# Queries and rows that meet in one task.
+QUERY_ROWS, LIST_ROWS = 50_000, 50_000
+# Lists share a cell, to which each query is copied once, where a search looks into at least this share of them.
+SHARED_FROM = 0.25
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -70,12 +72,25 @@ class Lists:
         """For each vector the positions of the lists, nearest centre first."""
         return np.argsort(-(vectors @ self.by_size[size][0].T), axis=1, kind="stable")
 
-    def to_search(self, size: int, vectors: np.ndarray, k: int) -> list[np.ndarray]:
-        """The nearest lists, and further ones until they hold ``k`` rows besides the query."""
+    def cells(self, size: int) -> np.ndarray:
+        """The cell of each list: its own, or one with other lists up to ``LIST_ROWS`` rows where most are searched anyway."""
         _, names, rows, searched = self.by_size[size]
-        order = self.ranked(size, vectors)
+        if searched < SHARED_FROM * len(names):
+            return np.arange(len(names))
+        cells, cell, held = [], 0, 0
+        for n in rows:
+            if held and held + n > LIST_ROWS:
+                cell, held = cell + 1, 0
+            cells.append(cell)
+            held += n
+        return np.array(cells)
+
+    def to_search(self, size: int, vectors: np.ndarray, k: int) -> list[np.ndarray]:
+        """Cells of the nearest lists, and of further ones until they hold ``k`` rows besides the query."""
+        _, _, rows, searched = self.by_size[size]
+        order, cells = self.ranked(size, vectors), self.cells(size)
         enough = (np.cumsum(rows[order], axis=1) <= k).sum(axis=1) + 1
-        return [names[o[:max(searched, e)]] for o, e in zip(order, enough)]
+        return [np.unique(cells[o[:max(searched, e)]]) for o, e in zip(order, enough)]
 
 
 def _by_size(frame: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame, np.ndarray]]:
@@ -83,15 +98,15 @@ def _by_size(frame: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame, np.ndarra
         yield size, part, np.stack(part["_vec"].to_numpy())
 
 
-def _lists_to_search(units: DataFrame, lists: Lists, k: int) -> DataFrame:
+def _cells_to_search(units: DataFrame, lists: Lists, k: int) -> DataFrame:
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for size, part, vectors in _by_size(frame):
                 if size in lists.by_size:
-                    yield part.assign(list=lists.to_search(size, vectors, k))
+                    yield part.assign(cell=lists.to_search(size, vectors, k))
 
-    found = units.mapInPandas(search, "_id long, _vec array<double>, size int, list array<int>")
-    return found.withColumn("list", F.explode("list"))
+    found = units.mapInPandas(search, "_id long, _vec array<double>, size int, cell array<int>")
+    return found.withColumn("cell", F.explode("cell"))
 
 
 def build_index(vectors: DataFrame, path: str) -> None:
@@ -137,14 +152,21 @@ def search_index(spark: SparkSession, path: str, queries: DataFrame, k: int = 5)
     """``query_id``, ``rank``, ``neighbour_id`` and ``score`` (cosine) of the ``k`` nearest rows found for each query.
 
     A row never neighbours the query of its own id.  Queries have ``_id`` and ``_vec`` and
-    only meet vectors of their length.  Long lists and frequent queries are cut into blocks.
+    only meet vectors of their length.  Cells of many rows or queries are cut into blocks.
     """
     ship_package(spark)
     rows, centres = spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/centres")
-    asked = _lists_to_search(unit_vectors(queries), Lists(centres.toPandas()), k)
-    blocks = asked.groupBy("size", "list").agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).cast("int").alias("query_blocks")).join(
-        centres.select("size", "list", F.ceil(F.col("rows") / LIST_ROWS).cast("int").alias("row_blocks")), ["size", "list"])
-    key = ["size", "list", "query_block", "row_block"]
+    lists = Lists(centres.toPandas())
+    asked = _cells_to_search(unit_vectors(queries), lists, k)
+    cells = spark.createDataFrame([(int(size), int(name), int(cell)) for size, (_, names, _, _) in lists.by_size.items()
+                                   for name, cell in zip(names, lists.cells(size))], "size int, list int, cell int")
+    held = centres.join(cells, ["size", "list"]).groupBy("size", "cell").agg(F.ceil(F.sum("rows") / LIST_ROWS).cast("int").alias("row_blocks"))
+    # A few cells are cut by queries until every core has work.
+    n_cells = sum(len(np.unique(lists.cells(size))) for size in lists.by_size)
+    least = -(-spark.sparkContext.defaultParallelism // max(1, n_cells))
+    blocks = asked.groupBy("size", "cell").agg(F.greatest(F.ceil(F.count(F.lit(1)) / QUERY_ROWS), F.lit(least)).cast("int").alias("query_blocks")).join(
+        held, ["size", "cell"])
+    key = ["size", "cell", "query_block", "row_block"]
 
     def block(count: str):
         return F.pmod(F.xxhash64("_id"), F.col(count)).cast("int")
@@ -152,8 +174,8 @@ def search_index(spark: SparkSession, path: str, queries: DataFrame, k: int = 5)
     def every(count: str):
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    left = asked.join(blocks, ["size", "list"]).select("*", block("query_blocks").alias("query_block"), every("row_blocks").alias("row_block"))
-    right = rows.join(blocks, ["size", "list"]).select("*", block("row_blocks").alias("row_block"), every("query_blocks").alias("query_block"))
+    left = asked.join(blocks, ["size", "cell"]).select("*", block("query_blocks").alias("query_block"), every("row_blocks").alias("row_block"))
+    right = rows.join(cells, ["size", "list"]).join(blocks, ["size", "cell"]).select("*", block("row_blocks").alias("row_block"), every("query_blocks").alias("query_block"))
     best = cell_top_k(k, "cosine", True)
 
     def meet(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:

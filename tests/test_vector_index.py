@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 
 from marketlens.operators import vector_index
 from marketlens.operators.vector_index import build_index, search_index
@@ -63,3 +64,11 @@ def test_empty_table(spark, tmp_path):
     frame = spark.createDataFrame([], "_id long, _vec array<double>")
     build_index(frame, f"{tmp_path}/index")
     assert search_index(spark, f"{tmp_path}/index", frame).collect() == []
+
+
+def test_queries_are_copied_to_few_cells_where_most_lists_are_searched():
+    table = pd.DataFrame({"size": 2, "list": range(1000), "rows": 1000, "searched": 800,
+                          "centre": [[math.cos(i), math.sin(i)] for i in range(1000)]})
+    queries = np.array([[1.0, 0.0], [0.0, 1.0]])
+    assert [len(cells) for cells in vector_index.Lists(table).to_search(2, queries, 5)] == [20, 20]
+    assert [len(cells) for cells in vector_index.Lists(table.assign(searched=3)).to_search(2, queries, 5)] == [3, 3]
