@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketlens.operators.neighbours import nearest
+from marketlens.operators.relational import cumulative_by_value, global_position
 from marketlens.operators.reshape import frequency_table
 from marketlens.plans import customers, payments, sales
 from marketlens.plans.orders import distinct_orders, order_lines
@@ -32,6 +33,18 @@ def test_exact_search_plans_cogroup_without_cross_product(spark, sf_small):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_positions_meet_their_bounds_without_cross_product(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(1000).withColumn("weight", F.lit(1))
+        for placed in (global_position(df, "id", [], descending=False), cumulative_by_value(df, "id", "weight", descending=False)):
+            assert "CartesianProduct" not in _plan(placed)
+            assert all(row.id + 1 == row[-1] for row in placed.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_value_shares_have_no_single_partition_window(spark, sf_small):
     df = spark.read.parquet(f"{sf_small}/payments.parquet")
     plan = _plan(frequency_table(df, "currency"))
