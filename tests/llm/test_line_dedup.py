@@ -119,3 +119,22 @@ def test_keys_meet_for_all_lines_with_few_changed_characters():
         if min(len(line), len(other)) >= ld.SHORTEST and line != other:
             rows = ld.emit_keys(iter([pa.RecordBatch.from_pydict({"text": [line + "\n" + other]})]), 2, ld.SHORTEST)
             assert sum(shared.num_rows for shared in ld.shared_keys(rows)) >= 2
+
+
+def test_lines_that_quote_a_sentence_elsewhere_do_not_meet():
+    rng = random.Random(12)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    quote = words(20)
+    lines = [quote + words(40), words(40) + quote, words(20) + quote + words(20), quote + words(150)]
+    met = lambda lines: sum(shared.num_rows for shared in ld.shared_keys(ld.emit_keys(
+        iter([pa.RecordBatch.from_pydict({"text": ["\n".join(map(" ".join, lines))]})]), ld.EDITS, ld.SHORTEST)))
+    assert met(lines) == 0
+    assert met([lines[0], lines[0][:10] + ["new"] + lines[0][10:]]) >= 2
+
+
+def test_word_distance_matches_the_full_table():
+    rng = random.Random(13)
+    for _ in range(2000):
+        a, b = (rng.choices("abcd", k=rng.randrange(1, 30)) for _ in range(2))
+        edits = rng.randrange(1, 20)
+        assert ld.words_within(a, b, edits) == (distance(a, b) <= edits)
