@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from marketlens.operators.blocks import block_cogroup
 from marketlens.operators.relational import top_k_per_group
 
-# Rows per block on each side of the search, and per scoring step inside a cell.
-QUERY_BLOCK_ROWS = 5_000
-CORPUS_BLOCK_ROWS = 50_000
+# Rows per block on each side of the search, and per scoring step inside a cell.  Blocks of like size
+# hold the fewest rows in a cell for the same number of copies.
+QUERY_BLOCK_ROWS = 10_000
+CORPUS_BLOCK_ROWS = 10_000
 QUERY_STEP = 256
 CORPUS_STEP = 4_096
 

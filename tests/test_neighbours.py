@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketlens.operators.neighbours import best_k, cell_top_k, nearest
+from marketlens.operators.neighbours import CORPUS_BLOCK_ROWS, QUERY_BLOCK_ROWS, best_k, cell_top_k, nearest
 
 
 def _brute(q, c, k, metric, exclude_self):
@@ -68,3 +68,13 @@ def test_ties_beyond_the_best_go_to_the_smaller_id():
     best, ids = best_k(scores, np.broadcast_to(np.array([9, 8, 7, 3, 5]), scores.shape), 3)
     assert ids[0].tolist() == [8, 3, 5] and best[0].tolist() == [2.0, 1.0, 1.0]
     assert ids[1].tolist()[:2] == [8, 5] and best[1].tolist() == [3.0, 2.0, -np.inf]
+
+
+def test_a_cell_of_full_blocks_takes_little_memory():
+    vectors = np.random.default_rng(4).normal(size=(QUERY_BLOCK_ROWS + CORPUS_BLOCK_ROWS, 256))
+    frame = pd.DataFrame({"_id": np.arange(len(vectors)), "_vec": list(vectors)})
+    tracemalloc.start()
+    cell_top_k(3, "cosine", False)(frame[:100], frame[QUERY_BLOCK_ROWS:])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
