@@ -138,3 +138,17 @@ def test_word_distance_matches_the_full_table():
         a, b = (rng.choices("abcd", k=rng.randrange(1, 30)) for _ in range(2))
         edits = rng.randrange(1, 20)
         assert ld.words_within(a, b, edits) == (distance(a, b) <= edits)
+
+
+def test_each_pair_of_lines_is_compared_word_by_word_once(monkeypatch):
+    full, calls = ld.words_within, []
+    monkeypatch.setattr(ld, "words_within", lambda a, b, edits: calls.append((a, b)) or full(a, b, edits))
+    words = [f"w{i}" for i in range(40)]
+    moved = words[20:] + words[:20]
+    # Half of the last line's words are new, although each of them stands in a line of the set.
+    lines = [" ".join(line) for line in (words, moved, words[:20] * 2)]
+    names = ["first", "one", "other", "members", "line", "block", "text"]
+    sets = [(1, 0, 0, members, i, 0, lines[i]) for members, own in enumerate([(0, 1, 2), (0, 1), (1, 2), (0, 2)]) for i in own]
+    rows = pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in sets])
+    assert list(ld.link_lines(iter([rows]), ld.EDITS)) == []
+    assert len(calls) == 1
