op9_language_id: number letter runs by hashing instead of sorting

Symptom: Identifying languages takes far more CPU than reading the texts, nearly all of it in Python.
Evidence: In a profile over 10,240 documents, 60 % of the time went to sorting every three-letter run of a slice to number the distinct ones, of which there are about 5,000 among 1.4 million.
Fix: The runs are hashed and only the distinct ones are sorted. Numbers and counts stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 854 -> 462 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6966 -> 2914 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 103 -> 45 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 388 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,6 +18,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -61,7 +62,7 @@ def count_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     runs = letters[:-2] * LETTERS**2 + letters[1:-1] * LETTERS + letters[2:]
     inside = letters[1:-1] > 0
     runs, owner = runs[inside], owner[1:-1][inside]
-    distinct, place = np.unique(runs, return_inverse=True)
+    place, distinct = pd.factorize(runs, sort=True)  # hashes the runs and sorts only the distinct ones
     counts = np.bincount(owner * len(distinct) + place, minlength=len(texts) * len(distinct))
     return distinct, counts.reshape(len(texts), len(distinct)).astype(np.float32)
 

@@ -53,6 +53,21 @@ def test_accented_greek_and_cyrillic_letters_differ_from_all_others():
     assert len(set(language_id.letter_numbers()[[ord(c) for c in letters]])) == len(letters)
 
 
+def test_runs_are_counted_per_text_in_order_of_their_number():
+    texts = [t or "" for t in TEXTS]
+    number = language_id.letter_numbers()
+    expected = []
+    for text in texts:
+        n = [0, *(int(number[ord(c)]) for c in text.lower()), 0]
+        expected.append(Counter((a * language_id.LETTERS + b) * language_id.LETTERS + c for a, b, c in zip(n, n[1:], n[2:]) if b))
+    runs, counts = language_id.count_runs(texts)
+    assert runs.tolist() == sorted(set().union(*expected))
+    assert [{r: k for r, k in zip(runs.tolist(), row) if k} for row in counts.tolist()] == expected
+    for nothing in (["", ""], ["1 2"]):
+        runs, counts = language_id.count_runs(nothing)
+        assert runs.tolist() == [] and counts.shape == (len(nothing), 0)
+
+
 def test_texts_without_letters_are_undetermined(spark):
     docs = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "guten Tag, wie geht es"), (4, "ß" * 100_000)], "doc_id long, text string")
     learnt = language_id.learn_languages(spark.createDataFrame(
