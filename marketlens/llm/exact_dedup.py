@@ -6,6 +6,10 @@ the best row and the number of rows.  A text that a third of all rows share is
 thus reduced in many tasks before any two of its rows meet.  Two texts count as
 equal when both their SHA-256 digest and an independent 64-bit hash agree.
 
+Every round moves all entries that are left.  Where each document is wanted with its
+group, texts whose 64-bit hash occurs once therefore stay out of the merge: they are
+groups of their own.
+
 Texts are compared without the characters tab to carriage return and space; a null
 text counts as empty.  Of equal texts the row with the longest original text stays,
 then the smallest key, then (repeated rows) the first row read.  A null key loses
@@ -40,10 +44,18 @@ def digests(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
         F.spark_partition_id().alias("run")), "digests")
 
 
-def merge_runs(rows: DataFrame, fan_in: int = 8) -> DataFrame:
-    """One row per distinct text of ``digests``: the row that stays and the size of its group."""
+def repeated_hashes(rows: DataFrame) -> DataFrame:
+    """The 64-bit hashes that several rows of ``digests`` share."""
+    counts = rows.groupBy("second_hash").agg(F.count(F.lit(1)).alias("n"))
+    return stored(counts.where("n > 1").select("second_hash"), "repeated_hashes")
+
+
+def merge_runs(rows: DataFrame, fan_in: int = 8, hashes: DataFrame | None = None) -> DataFrame:
+    """One row per distinct text of ``digests``, or of those with one of ``hashes``: the row that stays and the size of its group."""
     best = F.struct("n_chars", F.bitwise_not("doc_id").alias("id"), F.bitwise_not("row").alias("row"), "row_digest")
     merged = rows.select("run", "text_sha256", "second_hash", best.alias("best"), F.lit(1).cast("long").alias("group_size"))
+    if hashes is not None:
+        merged = merged.join(hashes, "second_hash", "left_semi")
     last = rows.agg(F.max("run")).first()[0] or 0
     while True:
         merged = (merged.groupBy(F.floor(F.col("run") / fan_in).alias("run"), "text_sha256", "second_hash")
@@ -58,9 +70,11 @@ def merge_runs(rows: DataFrame, fan_in: int = 8) -> DataFrame:
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", fan_in: int = 8) -> DataFrame:
     """Every document with the one that stays in its place, also those that are dropped."""
     rows = digests(docs, key, text)
-    groups = merge_runs(rows, fan_in).drop("row_digest")
-    return rows.join(groups, ["text_sha256", "second_hash"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
+    groups = merge_runs(rows, fan_in, repeated_hashes(rows)).drop("row_digest")
+    alone = F.col("group_size").isNull()
+    return rows.join(groups, ["text_sha256", "second_hash"], "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"), (alone | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

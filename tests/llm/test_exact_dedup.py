@@ -1,5 +1,6 @@
 import hashlib
 
+from marketlens.llm import exact_dedup
 from marketlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 
 
@@ -28,3 +29,15 @@ def test_a_null_differs_from_every_value(spark):
     rows = [(5, None), (None, "5"), (None, None), (7, "x|y")]
     kept = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.text or "") for r in kept) == ["", "5", "x|y"]
+
+
+def test_only_repeated_texts_are_merged(spark, monkeypatch):
+    merge, merged = exact_dedup.merge_runs, []
+    monkeypatch.setattr(exact_dedup, "merge_runs", lambda *args: merged.append(merge(*args)) or merged[-1])
+    rows = [(i, f"text {i}") for i in range(100)] + [(200 + i, "common") for i in range(50)] + [(None, "text 7"), (None, "alone"), (3, "text 3"), (300, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(20)
+    got = {(r.doc_id, r.text_sha256): (r.keep_id, r.group_size) for r in exact_duplicates(docs, fan_in=2).collect()}
+    assert sorted(r.group_size for r in merged[0].collect()) == [2, 2, 50]
+    digest = lambda text: hashlib.sha256(text.replace(" ", "").encode()).hexdigest()
+    assert got[5, digest("text 5")] == (5, 1) and got[3, digest("text 3")] == (3, 2) and got[249, digest("common")] == (200, 50)
+    assert got[None, digest("text 7")] == (7, 2) and got[None, digest("alone")] == (None, 1) and got[300, digest("")] == (300, 1)
